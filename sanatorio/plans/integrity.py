@@ -224,6 +224,11 @@ def check_predicate(spark: SparkSession, source) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).withColumn("valor", F.col("valor").cast(DecimalType(18, 2)))
 
 
+def _domain_rule_names(table: str) -> list[str]:
+    return ([f"{table}.{c}" for c, _ in WIDTHS.get(table, [])]
+            + [f"{table}.{c}" for c in TIME_COLUMNS.get(table, [])])
+
+
 def _domain_rules(table: str) -> list[tuple[str, Column, Column]]:
     rules = []
     for column, width in WIDTHS.get(table, []):
@@ -263,7 +268,7 @@ def audit_rules() -> list[tuple[str, str]]:
     rules.append(("unique", f"{UNIQUE[0]}.{','.join(UNIQUE[1])}"))
     rules.extend(("check", name) for name, *_ in PREDICATES)
     for table in ["persona", "direccion", "personal", "paciente", "venta", "consulta"]:
-        rules.extend(("domain", name) for name, *_ in _domain_rules(table))
+        rules.extend(("domain", name) for name in _domain_rule_names(table))
     rules.extend(("domain", f"{lst}.etiqueta") for lst in CATALOG_WIDTHS)
     return rules
 
@@ -369,3 +374,23 @@ SELECT rfc, cedula, CAST(count(*) AS BIGINT) AS n, list_sort(list(id_personal))
 FROM personal WHERE rfc IS NOT NULL AND cedula IS NOT NULL
 GROUP BY rfc, cedula HAVING count(*) > 1
 """
+
+
+def _audit_sql() -> str:
+    rules = ", ".join(f"('{tipo}', '{regla}')" for tipo, regla in audit_rules())
+    pk_name = " ".join(f"WHEN '{tb}' THEN '{tb}.{','.join(PRIMARY_KEYS[tb])}'" for tb in STORED_TABLES)
+    return f"""
+WITH rules(tipo, regla) AS (VALUES {rules}),
+found AS (
+  SELECT 'pk' AS tipo, CASE tabla {pk_name} END AS regla, sum(n) AS v FROM ({_pk_sql()}) GROUP BY tabla
+  UNION ALL SELECT 'fk', regla, count(*) FROM ({_fk_sql()}) GROUP BY regla
+  UNION ALL SELECT 'not_null', tabla || '.' || columna, nulos FROM ({_not_null_sql()})
+  UNION ALL SELECT 'unique', 'personal.rfc,cedula', sum(n) FROM ({CHECK_UNIQUE_SQL})
+  UNION ALL SELECT 'check', regla, count(*) FROM ({_predicate_sql()}) GROUP BY regla
+  UNION ALL SELECT 'domain', regla, count(*) FROM ({_domain_sql()}) GROUP BY regla)
+SELECT r.tipo, r.regla, CAST(coalesce(f.v, 0) AS BIGINT) AS violaciones
+FROM rules r LEFT JOIN found f ON f.tipo = r.tipo AND f.regla = r.regla
+"""
+
+
+AUDIT_SCHEMA_SQL = _audit_sql()
