@@ -126,43 +126,68 @@ def check_primary_key(spark: SparkSession, source) -> DataFrame:
 # Foreign keys
 
 
-def _fk_child(t: Tables, child: str, column: str) -> DataFrame:
-    """(id, valor) pairs of non-null references of one rule."""
-    if child.startswith("X:"):
-        lst = child[2:]
-        rows = t.catalogo.filter(F.col("catalogo") == lst).select(
-            F.col("clave").alias("id"), F.col(column).alias("valor"))
-    else:
-        rows = t[child].select(F.col(_first_col(t, child)).alias("id"), F.col(column).alias("valor"))
-        if column in ("camas", "habitaciones"):
-            rows = rows.select("id", F.explode("valor").alias("valor"))
-    return rows.filter(F.col("valor").isNotNull())
+def _fk_refs(t: Tables) -> DataFrame:
+    """(regla, parent, id, valor) for every non-null reference of every rule.
+
+    Each child table is scanned once for all of its reference columns;
+    array columns contribute one row per element.
+    """
+    by_child: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent in FOREIGN_KEYS:
+        by_child.setdefault(child, []).append((column, parent))
+    parts = []
+    for child, rules in by_child.items():
+        if child.startswith("X:"):
+            src = t.catalogo.filter(F.col("catalogo") == child[2:])
+            id_col = F.col("clave")
+        else:
+            src = t[child]
+            id_col = F.col(_first_col(t, child))
+        entries = []
+        for column, parent in rules:
+            values = F.col(column) if column not in ("camas", "habitaciones") else F.col(column)
+            is_array = column in ("camas", "habitaciones")
+            entries.append(F.struct(F.lit(_rule_name(child, column)).alias("regla"), F.lit(parent).alias("parent"),
+                                    (values if is_array else F.array(values)).alias("valores")))
+        rows = (src.select(id_col.alias("id"), F.explode(F.array(*entries)).alias("r"))
+                .select("id", "r.regla", "r.parent", F.explode("r.valores").alias("valor"))
+                .filter(F.col("valor").isNotNull()))
+        parts.append(rows)
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _fk_parent(t: Tables, parent: str) -> DataFrame:
-    if parent.startswith("X:"):
-        keys = t.catalogo.filter(F.col("catalogo") == parent[2:]).select(F.col("clave").alias("valor"))
-        return F.broadcast(keys.distinct())
-    return t[parent].select(F.col(_first_col(t, parent)).alias("valor")).distinct()
+def _parent_keys(t: Tables) -> DataFrame:
+    """(parent, valor) for every key a reference may point at."""
+    parents = sorted({p for _, _, p in FOREIGN_KEYS})
+    lists = [p[2:] for p in parents if p.startswith("X:")]
+    cat = (t.catalogo.filter(F.col("catalogo").isin(*lists))
+           .select(F.concat(F.lit("X:"), F.col("catalogo")).alias("parent"), F.col("clave").alias("valor")))
+    tables = [t[p].select(F.lit(p).alias("parent"), F.col(_first_col(t, p)).alias("valor"))
+              for p in parents if not p.startswith("X:")]
+    return reduce(DataFrame.unionByName, [cat, *tables])
 
 
 def _rule_name(child: str, column: str) -> str:
     return f"{child[2:] if child.startswith('X:') else child}.{column}"
 
 
-def _fk_rows(t: Tables, child: str, column: str, parent: str) -> DataFrame:
-    refs = _fk_child(t, child, column)
-    # Collapse to distinct referenced values first: a value held by a large
-    # share of the rows becomes one row before the anti-join.
-    missing = refs.select("valor").distinct().join(_fk_parent(t, parent), "valor", "left_anti")
-    return (refs.join(missing, "valor", "left_semi").distinct()
-            .select(F.lit(_rule_name(child, column)).alias("regla"), "id", "valor"))
-
-
 def check_foreign_key(spark: SparkSession, source) -> DataFrame:
-    """References pointing at no parent row, one row per (rule, child id, missing value)."""
+    """References pointing at no parent row, one row per (rule, child id, missing value).
+
+    All rules share two passes: the references are reduced to distinct
+    (parent, value) pairs (a value held by a large share of the rows becomes
+    one row before any join) and anti-joined once against all parent keys;
+    the missing pairs are then joined back to the referencing rows.
+    """
     t = as_tables(spark, source)
-    return reduce(DataFrame.unionByName, [_fk_rows(t, c, col, p) for c, col, p in FOREIGN_KEYS])
+    refs = _fk_refs(t)
+    # The missing pairs are few; materialising them keeps the optimiser from
+    # copying their whole sub-plan into every branch of the reference union.
+    missing = (refs.select("parent", "valor").distinct()
+               .join(_parent_keys(t).distinct(), ["parent", "valor"], "left_anti")
+               .checkpoint(eager=True))
+    return (refs.join(missing, ["parent", "valor"], "left_semi")
+            .select("regla", "id", "valor").distinct())
 
 
 # --------------------------------------------------------------------------
