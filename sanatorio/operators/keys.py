@@ -60,3 +60,46 @@ def dense_positions(df: DataFrame, order: list[Column | str], col: str = "posici
     return (indexed.join(F.broadcast(offsets), "_pid")
             .withColumn(col, (F.col("_off") + local + start_col).cast("bigint"))
             .drop("_pid", "_mid", "_off"))
+
+
+def running_max(df: DataFrame, pos: str, value: Column, out: str, bucket_rows: int = 1 << 20) -> DataFrame:
+    """Running maximum of ``value`` over rows in the order of the dense position column ``pos``.
+
+    Positions 1..N are cut into buckets of ``bucket_rows`` consecutive rows,
+    so every window partition holds at most ``bucket_rows`` rows whatever
+    the data's keys; each bucket then takes the maximum of all earlier
+    buckets from the small table of per-bucket maxima (N / bucket_rows rows).
+    """
+    b = F.floor((F.col(pos) - 1) / F.lit(bucket_rows))
+    framed = df.withColumn("_b", b).withColumn("_v", value)
+    local = F.max("_v").over(Window.partitionBy("_b").orderBy(pos)
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_bucket = framed.groupBy("_b").agg(F.max("_v").alias("_bmax"))
+    carry = per_bucket.select(
+        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    return (framed.withColumn("_local", local).join(F.broadcast(carry), "_b", "left")
+            .withColumn(out, F.greatest("_local", "_carry"))
+            .drop("_b", "_v", "_local", "_carry"))
+
+
+def number_within_groups(df: DataFrame, group: list[str], order: list[Column | str], out: str,
+                         bucket_rows: int = 1 << 20) -> DataFrame:
+    """1-based position of each row within its group, in ``order`` (a total order within groups).
+
+    Rows are numbered in one global (group, order) sequence through range
+    partitions; a row starts its group when the previous position belongs to
+    another group, and its position is its distance from the latest start
+    (a bucketed running maximum).  A group holding a large share of the
+    rows is thereby spread over many tasks instead of being sorted in one.
+    """
+    numbered = dense_positions(df, [*group, *order], col="_pos")
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.lit(True).alias("_has_prev"),
+                           *[F.col(g).alias(f"_prev_{g}") for g in group])
+    same = F.col("_has_prev")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_prev_{g}"))
+    flagged = numbered.join(prev, "_pos", "left").withColumn(
+        "_start", F.when(~F.coalesce(same, F.lit(False)), F.col("_pos")))
+    scanned = running_max(flagged, "_pos", F.col("_start"), "_head")
+    return (scanned.withColumn(out, (F.col("_pos") - F.col("_head") + 1).cast("bigint"))
+            .drop("_pos", "_start", "_head", "_has_prev", *[f"_prev_{g}" for g in group]))

@@ -3,8 +3,10 @@
 Consultations may hold exact repeated rows and are de-duplicated by
 ``id_consulta``; admission ids are unique.  Day-level jobs (census, bed
 occupancy) expand stays into days and aggregate per day, which spreads the
-work evenly and combines map-side; per-patient sequence jobs (readmission,
-chains) use windows partitioned by patient.
+work evenly and combines map-side.  Per-patient sequence jobs never sort one
+patient in one task: readmissions window over distinct patient-days (bounded
+by the calendar), chains and timelines number rows in one global order
+through range partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sanatorio.functions.columns import catalog_list, money_sum, normalise_text, stay_days
-from sanatorio.operators.keys import dense_positions
+from sanatorio.operators.keys import dense_positions, number_within_groups, running_max
 from sanatorio.plans.common import consultations, sales
 from sanatorio.sources.tables import as_tables
 
@@ -249,26 +251,28 @@ FROM b GROUP BY 1, 2
 def readmission_30d(spark: SparkSession, source, ventana: int = 30) -> DataFrame:
     """Discharges followed within ``ventana`` days by another admission of the same patient, per year.
 
-    Discharge and admission events of a patient are ordered by day; a range
-    window counts the admissions starting 0..ventana days after each
-    discharge, and the discharge's own admission is discounted when it falls
-    in that range (same-day or reversed stays).
+    Admission starts are first counted per (patient, day), so each patient
+    contributes at most one row per calendar day however many admissions it
+    has; a range window over those day rows counts the starts 0..ventana days
+    after each day.  Each discharge looks up its day's count and discounts
+    its own admission when that falls in the range (same-day or reversed
+    stays).
     """
     t = as_tables(spark, source)
     adm = t.ingreso.filter(F.col("id_paciente").isNotNull()).select(
         "id_ingreso", "id_paciente", "fechaingreso", "fechaegreso")
     epoch = F.lit("1970-01-01").cast("date")
-    starts = adm.select("id_paciente", F.datediff("fechaingreso", epoch).alias("_d"),
-                        F.lit(1).alias("_adm"), F.lit(None).cast("bigint").alias("_own"),
-                        F.lit(None).cast("date").alias("fechaegreso"))
-    ends = adm.filter(F.col("fechaegreso").isNotNull()).select(
-        "id_paciente", F.datediff("fechaegreso", epoch).alias("_d"), F.lit(0).alias("_adm"),
-        F.when((F.col("fechaingreso") >= F.col("fechaegreso"))
-               & (F.datediff("fechaingreso", "fechaegreso") <= ventana), 1).otherwise(0).alias("_own"),
-        "fechaegreso")
+    starts = adm.select("id_paciente", F.datediff("fechaingreso", epoch).alias("_d"), F.lit(1).alias("_n"))
+    discharges = adm.filter(F.col("fechaegreso").isNotNull())
+    end_days = discharges.select("id_paciente", F.datediff("fechaegreso", epoch).alias("_d"), F.lit(0).alias("_n"))
+    days = starts.unionByName(end_days).groupBy("id_paciente", "_d").agg(F.sum("_n").alias("_n"))
     w = Window.partitionBy("id_paciente").orderBy("_d").rangeBetween(0, ventana)
-    ev = starts.unionByName(ends).withColumn("_ahead", F.sum("_adm").over(w))
-    dis = ev.filter(F.col("_adm") == 0).withColumn("_re", (F.col("_ahead") - F.col("_own")) > 0)
+    ahead = days.select("id_paciente", "_d", F.sum("_n").over(w).alias("_ahead"))
+    own = ((F.col("fechaingreso") >= F.col("fechaegreso"))
+           & (F.datediff("fechaingreso", "fechaegreso") <= ventana)).cast("int")
+    dis = (discharges.withColumn("_d", F.datediff("fechaegreso", epoch))
+           .join(ahead, ["id_paciente", "_d"])
+           .withColumn("_re", (F.col("_ahead") - own) > 0))
     return (dis.groupBy(F.year("fechaegreso").alias("anio"))
             .agg(F.count(F.lit(1)).alias("altas"), F.count_if("_re").alias("reingresos"))
             .withColumn("tasa", F.col("reingresos").cast("double") / F.col("altas")))
@@ -292,21 +296,28 @@ def readmission_chains(spark: SparkSession, source, ventana: int = 30) -> DataFr
     An admission continues the chain of the patient's previous admission
     (by date, then id) when that one was discharged and the gap to the new
     admission is 0..ventana days.
+
+    All admissions are numbered in one global (patient, date, id) order
+    through range partitions, so a patient with very many admissions spans
+    several tasks.  The previous admission is an equi-join on position - 1,
+    and each admission's chain head is the running maximum of head positions
+    (computed over fixed-size position buckets), never a window per patient.
     """
     t = as_tables(spark, source)
     adm = t.ingreso.filter(F.col("id_paciente").isNotNull()).select(
         "id_ingreso", "id_paciente", "fechaingreso", "fechaegreso")
-    w = Window.partitionBy("id_paciente").orderBy("fechaingreso", "id_ingreso")
-    prev_out = F.lag("fechaegreso").over(w)
-    gap = F.datediff(F.col("fechaingreso"), prev_out)
-    starts = F.when(prev_out.isNotNull() & (gap >= 0) & (gap <= ventana), 0).otherwise(1)
-    flagged = adm.withColumn("_start", starts).withColumn(
-        "_chain", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wc = Window.partitionBy("id_paciente", "_chain").orderBy("fechaingreso", "id_ingreso")
-    return flagged.select(
-        "id_ingreso", "id_paciente",
-        F.first("id_ingreso").over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cadena"),
-        F.row_number().over(wc).cast("int").alias("posicion"))
+    order = [F.asc("id_paciente"), F.asc_nulls_first("fechaingreso"), F.asc("id_ingreso")]
+    numbered = dense_positions(adm, order, col="_pos")
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("id_paciente").alias("_pp"),
+                           F.col("fechaegreso").alias("_pfe"))
+    gap = F.datediff(F.col("fechaingreso"), F.col("_pfe"))
+    continues = (F.col("_pp") == F.col("id_paciente")) & F.col("_pfe").isNotNull() & (gap >= 0) & (gap <= ventana)
+    flagged = numbered.join(prev, "_pos", "left").withColumn("_start", ~F.coalesce(continues, F.lit(False)))
+    head = F.when(F.col("_start"), F.struct(F.col("_pos").alias("p"), F.col("id_ingreso").alias("i")))
+    scanned = running_max(flagged, "_pos", head, "_head")
+    return scanned.select(
+        "id_ingreso", "id_paciente", F.col("_head.i").alias("cadena"),
+        (F.col("_pos") - F.col("_head.p") + 1).cast("int").alias("posicion"))
 
 
 READMISSION_CHAINS_SQL = """
@@ -434,9 +445,8 @@ LEFT JOIN place pl ON pl.id_direccion = pe.id_direccion GROUP BY 1, 2
 def patient_timeline(spark: SparkSession, source) -> DataFrame:
     """Every person's purchases, consultations and admissions in date order.
 
-    ``orden`` is the event's position in its person's list.  Positions come
-    from one global ordering by (person, date, kind, id) numbered through
-    range partitions, minus the position of the person's first event, so a
+    ``orden`` is the event's position in its person's list, numbered in one
+    global (person, date, kind, id) order through range partitions, so a
     person with a very long history is spread over several tasks instead of
     being sorted in one.
     """
@@ -452,12 +462,9 @@ def patient_timeline(spark: SparkSession, source) -> DataFrame:
            .select("id_persona", F.lit("ingreso").alias("tipo"), F.col("id_ingreso").alias("id_evento"),
                    F.col("fechaingreso").alias("fecha"), F.col("preciopd").alias("importe")))
     events = compras.unionByName(cons).unionByName(ing)
-    order = [F.asc("id_persona"), F.asc_nulls_first("fecha"), F.asc("tipo"), F.asc("id_evento")]
-    numbered = dense_positions(events, order, col="_pos")
-    first = numbered.groupBy("id_persona").agg(F.min("_pos").alias("_first"))
-    return numbered.join(first, "id_persona").select(
-        "id_persona", "tipo", "id_evento", "fecha", "importe",
-        (F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("orden"))
+    order = [F.asc_nulls_first("fecha"), F.asc("tipo"), F.asc("id_evento")]
+    return number_within_groups(events, ["id_persona"], order, "orden").select(
+        "id_persona", "tipo", "id_evento", "fecha", "importe", "orden")
 
 
 PATIENT_TIMELINE_SQL = """

@@ -76,3 +76,30 @@ def test_connected_components_equal_union_find(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     multi = {n for n, k in edges if sum(1 for m, j in set(edges) if j == k) >= 2}
     assert got == {n: find(n) for n in multi}
+
+
+def test_running_max_carries_across_buckets(spark):
+    from sanatorio.operators.keys import running_max
+    rnd = random.Random(3)
+    vals = [rnd.choice([None, rnd.randrange(100)]) for _ in range(60)]
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(vals)], "pos bigint, v int")
+    got = {r.pos: r.m for r in running_max(df, "pos", F.col("v"), "m", bucket_rows=7).collect()}
+    best, want = None, {}
+    for i, v in enumerate(vals):
+        if v is not None:
+            best = v if best is None else max(best, v)
+        want[i + 1] = best
+    assert got == want
+
+
+def test_number_within_groups_matches_row_number(spark):
+    from sanatorio.operators.keys import number_within_groups
+    rnd = random.Random(5)
+    rows = [(rnd.choice([1, 1, 1, 1, 2, 3, None]), i) for i in range(80)]
+    df = spark.createDataFrame(rows, "g bigint, k bigint")
+    got = {r.k: r.n for r in number_within_groups(df, ["g"], ["k"], "n", bucket_rows=5).collect()}
+    seen, want = {}, {}
+    for g, k in sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0, x[1])):
+        seen[g] = seen.get(g, 0) + 1
+        want[k] = seen[g]
+    assert got == want
