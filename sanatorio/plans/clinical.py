@@ -2,8 +2,8 @@
 
 Consultations may hold exact repeated rows and are de-duplicated by
 ``id_consulta``; admission ids are unique.  Day-level jobs (census, bed
-occupancy) expand stays into days and aggregate per day, which spreads the
-work evenly and combines map-side.  Per-patient sequence jobs never sort one
+occupancy) never expand stays into days: they sum +1/-1 changes over the
+calendar, so their cost follows the number of stays, not their length.  Per-patient sequence jobs never sort one
 patient in one task: readmissions window over distinct patient-days (bounded
 by the calendar), chains and timelines number rows in one global order
 through range partitions.
@@ -11,7 +11,7 @@ through range partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -184,26 +184,58 @@ WHERE i.fechaegreso IS NULL
 """
 
 
+def _calendar(first: Column, last: Column, bounds: DataFrame) -> DataFrame:
+    """One row per day from ``first`` to ``last`` (evaluated over the one-row ``bounds``)."""
+    return bounds.select(F.explode(F.sequence(first, last)).alias("dia"))
+
+
 def daily_census(spark: SparkSession, source) -> DataFrame:
     """Admissions and distinct patients in hospital on each day, with admissions and discharges that day.
 
-    Each stay is expanded into the days it occupies (open stays up to the
-    latest date in the table) and counted per day; the per-day tables are
-    bounded by the calendar, not by the number of stays.
+    Stays are never expanded into days.  Each stay adds +1 on its first day
+    and -1 after its last (open stays last until the latest date in the
+    table); a running sum over the calendar gives the admissions in
+    hospital.  For distinct patients, each patient's stays are taken in
+    start order and each contributes only the days not covered by the
+    patient's earlier stays, so the contributions are disjoint and the same
+    running sum counts patients.  The running sums run over the calendar
+    (one row per day of the table's date span), whose size does not depend
+    on the number of stays.
     """
     t = as_tables(spark, source)
     adm = t.ingreso.select("id_ingreso", "id_paciente", "fechaingreso", "fechaegreso")
-    last = adm.agg(F.greatest(F.max("fechaingreso"), F.max("fechaegreso")).alias("_last"))
-    occ = (adm.crossJoin(F.broadcast(last))
-           .withColumn("_end", F.coalesce("fechaegreso", "_last"))
-           .filter(F.col("_end") >= F.col("fechaingreso"))
-           .select("id_paciente", F.explode(F.sequence("fechaingreso", "_end")).alias("dia")))
-    per_day = occ.groupBy("dia").agg(F.count(F.lit(1)).alias("ingresos_activos"),
-                                     F.count_distinct("id_paciente").alias("pacientes"))
+    bounds = adm.agg(F.min("fechaingreso").alias("_first"),
+                     F.greatest(F.max("fechaingreso"), F.max("fechaegreso")).alias("_last"))
+    stays = (adm.crossJoin(F.broadcast(bounds))
+             .withColumn("_end", F.coalesce("fechaegreso", "_last"))
+             .filter(F.col("_end") >= F.col("fechaingreso")))
+    active = stays.select(F.col("fechaingreso").alias("dia"), F.lit(1).alias("_a")).unionByName(
+        stays.select(F.date_add("_end", 1).alias("dia"), F.lit(-1).alias("_a")))
+    # Days each stay adds to its patient's coverage, after the patient's earlier stays.
+    order = [F.asc("id_paciente"), F.asc("fechaingreso"), F.asc("_end"), F.asc("id_ingreso")]
+    numbered = dense_positions(stays.filter(F.col("id_paciente").isNotNull())
+                               .select("id_ingreso", "id_paciente", "fechaingreso", "_end"), order, col="_pos")
+    reach = running_max(numbered, "_pos", F.struct("id_paciente", "_end"), "_reach")
+    prev = reach.select((F.col("_pos") + 1).alias("_pos"), F.col("_reach").alias("_prev"))
+    covered = F.when(F.col("_prev.id_paciente") == F.col("id_paciente"), F.col("_prev._end"))
+    news = (reach.join(prev, "_pos", "left")
+            .withColumn("_from", F.greatest("fechaingreso", F.date_add(covered, 1)))
+            .filter(F.col("_from").isNull() | (F.col("_from") <= F.col("_end")))
+            .withColumn("_from", F.coalesce("_from", "fechaingreso")))
+    patients = news.select(F.col("_from").alias("dia"), F.lit(1).alias("_p")).unionByName(
+        news.select(F.date_add("_end", 1).alias("dia"), F.lit(-1).alias("_p")))
+    deltas = (active.withColumn("_p", F.lit(0)).unionByName(patients.withColumn("_a", F.lit(0)))
+              .groupBy("dia").agg(F.sum("_a").alias("_a"), F.sum("_p").alias("_p")))
     ins = adm.groupBy(F.col("fechaingreso").alias("dia")).agg(F.count(F.lit(1)).alias("admisiones"))
     outs = (adm.filter(F.col("fechaegreso").isNotNull())
             .groupBy(F.col("fechaegreso").alias("dia")).agg(F.count(F.lit(1)).alias("altas")))
-    return (per_day.join(ins, "dia", "left").join(outs, "dia", "left")
+    running = Window.orderBy("dia").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (_calendar(F.col("_first"), F.col("_last"), bounds).join(deltas, "dia", "left")
+            .select("dia",
+                    F.sum(F.coalesce("_a", F.lit(0))).over(running).cast("bigint").alias("ingresos_activos"),
+                    F.sum(F.coalesce("_p", F.lit(0))).over(running).cast("bigint").alias("pacientes"))
+            .filter(F.col("ingresos_activos") > 0))
+    return (days.join(ins, "dia", "left").join(outs, "dia", "left")
             .select("dia", "ingresos_activos", "pacientes",
                     F.coalesce("admisiones", F.lit(0)).cast("bigint").alias("admisiones"),
                     F.coalesce("altas", F.lit(0)).cast("bigint").alias("altas")))
@@ -222,7 +254,15 @@ FROM d
 
 
 def bed_occupancy(spark: SparkSession, source) -> DataFrame:
-    """Bed-days used per bed type and year, and (bed, day) pairs booked by two or more admissions."""
+    """Bed-days used per bed type and year, and (bed, day) pairs booked by two or more admissions.
+
+    Stays are never expanded into days: each (admission, distinct bed) adds
+    +1 on the first day and -1 after the last, the deltas are summed per
+    (bed, day), and a running sum per bed turns the change days into
+    segments of constant occupancy.  A bed has at most one change row per
+    calendar day, so each bed's window is bounded by the calendar.  Segments
+    are then split at year ends and their lengths summed.
+    """
     t = as_tables(spark, source)
     beds = _label(t, "cama", "_cama", "tipocama")
     stays = (t.ingreso.filter(F.col("fechaegreso") >= F.col("fechaingreso"))
@@ -230,10 +270,23 @@ def bed_occupancy(spark: SparkSession, source) -> DataFrame:
                      F.explode(F.array_distinct("camas")).alias("_cama"))
              .filter(F.col("_cama").isNotNull())
              .join(beds, "_cama"))
-    bed_days = (stays.select("_cama", "tipocama", F.explode(F.sequence("fechaingreso", "fechaegreso")).alias("dia"))
-                .groupBy("_cama", "tipocama", "dia").agg(F.count(F.lit(1)).alias("_n")))
-    return bed_days.groupBy("tipocama", F.year("dia").alias("anio")).agg(
-        F.count(F.lit(1)).alias("dias_cama"), F.count_if(F.col("_n") >= 2).alias("dobles"))
+    deltas = (stays.select("_cama", "tipocama", F.col("fechaingreso").alias("dia"), F.lit(1).alias("_d"))
+              .unionByName(stays.select("_cama", "tipocama", F.date_add("fechaegreso", 1).alias("dia"),
+                                        F.lit(-1).alias("_d")))
+              .groupBy("_cama", "tipocama", "dia").agg(F.sum("_d").alias("_d")))
+    w = Window.partitionBy("_cama").orderBy("dia")
+    segments = (deltas.select("_cama", "tipocama", F.col("dia").alias("_from"),
+                              F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
+                              F.date_sub(F.lead("dia").over(w), 1).alias("_to"))
+                .filter((F.col("_n") >= 1) & F.col("_to").isNotNull()))
+    years = F.sequence(F.year("_from"), F.year("_to"))
+    pieces = (segments.select("tipocama", "_from", "_to", "_n", F.explode(years).alias("anio"))
+              .withColumn("_days", F.datediff(
+                  F.least("_to", F.make_date(F.col("anio"), F.lit(12), F.lit(31))),
+                  F.greatest("_from", F.make_date(F.col("anio"), F.lit(1), F.lit(1)))) + 1))
+    return pieces.groupBy("tipocama", "anio").agg(
+        F.sum("_days").cast("bigint").alias("dias_cama"),
+        F.sum(F.when(F.col("_n") >= 2, F.col("_days")).otherwise(0)).cast("bigint").alias("dobles"))
 
 
 BED_OCCUPANCY_SQL = """
