@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from sanatorio.session import materialise
 
 
 def lookup_unique(requests: DataFrame, table: DataFrame, keys: list[str], id_col: str,
@@ -48,7 +49,7 @@ def dense_positions(df: DataFrame, order: list[Column | str], col: str = "posici
     indexed = (ranged.sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .transform(materialise))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sanatorio.functions.columns import valid_time
 from sanatorio.sources.tables import as_tables
+from sanatorio.session import materialise
 
 SALE_RULES = ["pk", "fk_persona", "fk_personal", "fk_receta", "not_null", "hora"]
 
@@ -51,7 +52,7 @@ def append_validated_sales(spark: SparkSession, source, output: str | None = Non
         "_batch", F.to_date("capturado") == F.col("_day"))
     batch = tagged.filter(F.col("_batch")).drop("_batch", "_day")
     stored = tagged.filter(~F.col("_batch") | F.col("_batch").isNull()).drop("_batch", "_day")
-    result = sale_batch_violations(t, batch, stored).checkpoint(eager=True)
+    result = sale_batch_violations(t, batch, stored).transform(materialise)
     ok = result.agg(F.sum("violaciones").alias("v")).first()["v"] == 0
     out = os.path.join(output or scratch_path(spark, "ventas"), "venta")
     stored.write.mode("overwrite").parquet(out)

@@ -23,6 +23,7 @@ from pyspark.sql.types import DecimalType
 from sanatorio.functions.columns import TIME_PATTERN
 from sanatorio.sources.schema import PRIMARY_KEYS, STORED_TABLES
 from sanatorio.sources.tables import Tables, as_tables
+from sanatorio.session import materialise
 
 # Reference rules: (child table, child column, parent table or "X:<list>",
 # parent key).  Array columns check every element.  Catalogue parents are the
@@ -185,7 +186,7 @@ def check_foreign_key(spark: SparkSession, source) -> DataFrame:
     # copying their whole sub-plan into every branch of the reference union.
     missing = (refs.select("parent", "valor").distinct()
                .join(_parent_keys(t).distinct(), ["parent", "valor"], "left_anti")
-               .checkpoint(eager=True))
+               .transform(materialise))
     return (refs.join(missing, ["parent", "valor"], "left_semi")
             .select("regla", "id", "valor").distinct())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sanatorio.functions.columns import CURP_PATTERN, normalise_text
 from sanatorio.sources.tables import Tables, as_tables
+from sanatorio.session import materialise
 
 
 def _name_key(t: Tables) -> DataFrame:
@@ -97,7 +98,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     """
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).dropna().distinct()
     shared = e.groupBy("k").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("k")
-    e = e.join(shared, "k", "left_semi").checkpoint(eager=True)
+    e = e.join(shared, "k", "left_semi").transform(materialise)
     labels = e.select("n").distinct().withColumn("lab", F.col("n"))
     for _ in range(max_rounds):
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("lab").alias("klab"))
@@ -105,7 +106,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         nxt = (labels.alias("o").join(pulled, "n", "left")
                .select("n", F.col("o.lab").alias("old"),
                        F.least(F.col("o.lab"), F.coalesce(F.col("new"), F.col("o.lab"))).alias("lab"))
-               .checkpoint(eager=True))
+               .transform(materialise))
         changed = nxt.filter(F.col("lab") != F.col("old")).limit(1).count()
         labels = nxt.select("n", "lab")
         if changed == 0:

@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from sanatorio.functions.columns import catalog_list
 from sanatorio.operators.keys import dense_positions
 from sanatorio.sources.tables import Tables, as_tables
+from sanatorio.session import materialise
 
 STATUS = {
     1: "El paciente ya existe",
@@ -205,11 +206,11 @@ def classify_batch(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS)
     Returns the enriched requests with ``paso``, ``error`` and the in-batch
     creator columns of the converged round, checkpointed.
     """
-    enriched = enrich_requests(t, requests).checkpoint(eager=True)
-    decided = decide(with_created(enriched, None)).checkpoint(eager=True)
+    enriched = enrich_requests(t, requests).transform(materialise)
+    decided = decide(with_created(enriched, None)).transform(materialise)
     for _ in range(max_rounds):
         narrow = decided.select("request_id", "paso", "error", *{k for ks in CREATOR_KEYS.values() for k in ks})
-        nxt = decide(with_created(enriched, narrow)).checkpoint(eager=True)
+        nxt = decide(with_created(enriched, narrow)).transform(materialise)
         changed = (nxt.alias("n").join(decided.alias("o"), "request_id")
                    .filter(~(F.col("n.paso") == F.col("o.paso"))
                            | ~F.col("n.error").eqNullSafe(F.col("o.error")))
@@ -327,7 +328,7 @@ def register_batch(spark: SparkSession, source, requests: DataFrame | None = Non
     """
     t = as_tables(spark, source)
     reqs = requests if requests is not None else t.solicitud_paciente
-    resolved = resolve(t, classify_batch(t, reqs)).checkpoint(eager=True)
+    resolved = resolve(t, classify_batch(t, reqs)).transform(materialise)
     rows = new_rows(resolved)
     result = outcomes(resolved)
     if output is not None:

@@ -63,3 +63,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df):
+    """``df.checkpoint()`` into the shared checkpoint folder, setting one up first when unset.
+
+    Used to cut lineage in iterative jobs and to pin a partitioning that
+    later steps must see unchanged.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
