@@ -534,3 +534,48 @@ SELECT id_persona, tipo, id_evento, fecha, importe,
   CAST(row_number() OVER (PARTITION BY id_persona ORDER BY fecha NULLS FIRST, tipo, id_evento) AS BIGINT) AS orden
 FROM e
 """
+
+
+def bed_turnover(spark: SparkSession, source) -> DataFrame:
+    """Per bed and month of admission: stays started and idle days since the bed's previous stay.
+
+    Finished stays (discharge on or after admission) on each catalogued bed
+    are taken in (bed, admission date, id) order; a stay's idle days are the
+    days between the previous stay's discharge on that bed and its own
+    admission, minus one (0 when back to back, negative when they overlap).
+    The sequence is numbered through range partitions and the previous stay
+    is an equi-join on position - 1, since the bed catalogue is small and
+    every bed holds a large share of the stays.  One row per (tipocama,
+    numcama, mes): estancias, con_previa (stays with an earlier stay on the
+    bed), dias_ociosos (sum of idle days) and ociosos_promedio (mean idle
+    days over stays with an earlier one).
+    """
+    t = as_tables(spark, source)
+    beds = catalog_list(t.catalogo, "cama", "clave", "etiqueta", "numero").select(
+        F.col("clave").alias("_cama"), F.col("etiqueta").alias("tipocama"), F.col("numero").alias("numcama"))
+    stays = (t.ingreso.filter(F.col("fechaegreso") >= F.col("fechaingreso"))
+             .select("id_ingreso", "fechaingreso", "fechaegreso",
+                     F.explode(F.array_distinct("camas")).alias("_cama"))
+             .join(beds, "_cama"))
+    numbered = dense_positions(stays, [F.asc("_cama"), F.asc("fechaingreso"), F.asc("id_ingreso")], col="_pos")
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("_cama").alias("_pcama"),
+                           F.col("fechaegreso").alias("_pout"))
+    idle = F.when(F.col("_pcama") == F.col("_cama"), F.datediff("fechaingreso", "_pout") - 1)
+    seq = numbered.join(prev, "_pos", "left").withColumn("_idle", idle)
+    return (seq.groupBy("tipocama", "numcama", F.trunc("fechaingreso", "month").alias("mes"))
+            .agg(F.count(F.lit(1)).alias("estancias"), F.count("_idle").alias("con_previa"),
+                 F.sum("_idle").cast("bigint").alias("dias_ociosos"),
+                 F.avg("_idle").cast("double").alias("ociosos_promedio")))
+
+
+BED_TURNOVER_SQL = """
+WITH s AS (SELECT id_ingreso, fechaingreso, fechaegreso, unnest(list_distinct(camas)) AS cama FROM ingreso
+           WHERE fechaegreso >= fechaingreso),
+b AS (SELECT s.*, k.etiqueta AS tipocama, k.numero AS numcama FROM s
+      JOIN catalogo k ON k.catalogo = 'cama' AND k.clave = s.cama),
+q AS (SELECT *, CAST(fechaingreso - lag(fechaegreso) OVER (PARTITION BY cama ORDER BY fechaingreso, id_ingreso) - 1 AS BIGINT)
+             AS idle FROM b)
+SELECT tipocama, numcama, date_trunc('month', fechaingreso)::DATE AS mes, CAST(count(*) AS BIGINT) AS estancias,
+  CAST(count(idle) AS BIGINT) AS con_previa, CAST(sum(idle) AS BIGINT) AS dias_ociosos, avg(idle)::DOUBLE AS ociosos_promedio
+FROM q GROUP BY 1, 2, 3
+"""
