@@ -25,6 +25,18 @@ from sanatorio.sources.schema import SCHEMAS
 
 BATCH_COL = "lote"
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, backed up to the checkpoint) rather than
+    in executor memory, unless the session already names a state store."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current in (None, DEFAULT_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
 
 def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A streaming DataFrame over the files arriving in ``landing``, with ``table``'s schema."""
@@ -61,6 +73,7 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     With ``until_caught_up`` the query processes everything available now
     (in as many batches as the source's per-batch limit gives) and stops.
     """
+    use_disk_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
