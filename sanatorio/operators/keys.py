@@ -78,7 +78,9 @@ def running_max(df: DataFrame, pos: str, value: Column, out: str, bucket_rows: i
     per_bucket = framed.groupBy("_b").agg(F.max("_v").alias("_bmax"))
     carry = per_bucket.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return (framed.withColumn("_local", local).join(F.broadcast(carry), "_b", "left")
+    # The carry table has one row per bucket; adaptive execution broadcasts it
+    # only when its measured size allows.
+    return (framed.withColumn("_local", local).join(carry, "_b", "left")
             .withColumn(out, F.greatest("_local", "_carry"))
             .drop("_b", "_v", "_local", "_carry"))
 

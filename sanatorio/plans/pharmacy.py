@@ -334,7 +334,7 @@ def sale_cost_reconciliation(spark: SparkSession, source, tolerance: float = 0.1
                       (F.col("costo").cast("double") / F.col("unidades")).alias("_unit")))
     prices = single.groupBy("id_medicamento").agg(F.percentile_approx("_unit", 0.5, 1000).alias("precio_unitario"))
     valued = (lines.join(F.broadcast(known), "id_medicamento", "left")
-              .join(F.broadcast(prices), "id_medicamento", "left")
+              .join(prices, "id_medicamento", "left")
               .groupBy("id_venta").agg(
                   F.sum(F.col("cantidad") * F.col("precio_unitario")).alias("_valor"),
                   F.count_if(F.col("_known").isNull()).alias("_unknown"),
