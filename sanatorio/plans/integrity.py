@@ -1,9 +1,9 @@
 """Whole-schema integrity audits.
 
-The source database enforced keys, references, required columns, one
-uniqueness rule, value checks and column widths on every write.  Here the
-same rules are data, and each check is a set-based job that returns the
-offending rows, so a whole table can be audited at once.
+The hospital schema declares keys, references, required columns, one
+uniqueness rule, value checks and column widths.  Here the rules are data,
+and each check is a set-based job that returns the offending rows, so a
+whole table can be audited at once.
 
 Cost model: row-level rules (value checks, widths, time formats) of one
 table are folded into a single pass over that table.  Reference checks first

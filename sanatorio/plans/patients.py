@@ -1,9 +1,8 @@
 """Patient billing and latest-admission lookups, for every patient at once.
 
-The source system answered these one person per call from stored
-functions.  Here each is a batch job over all persons (or over a table of
-name requests), so the work is a handful of aggregations and key joins that
-partition across the cluster.
+Each lookup is a batch job over all persons (or over a table of name
+requests) rather than one person per call, so the work is a handful of
+aggregations and key joins that partition across the cluster.
 
 Spend is always aggregated per key *before* it is joined to persons:
 joining sales, consultations and stays to the person first would multiply
@@ -115,8 +114,8 @@ def person_spend(t: Tables) -> DataFrame:
 def patient_total_spend_all(spark: SparkSession, source) -> DataFrame:
     """For every person: purchases, consultations, finished stays and their total.
 
-    The total is NULL when any part has no rows, as in the original spend
-    function; a person with several patient rows gets ``ambiguous_patient``.
+    The total is NULL when any part has no rows (NULL arithmetic, kept on
+    purpose); a person with several patient rows gets ``ambiguous_patient``.
     """
     return person_spend(as_tables(spark, source))
 

@@ -1,12 +1,12 @@
 """Bulk patient registration.
 
-The source system registered one patient per call: look the request up
-against stored patients, blood types, persons, genders, municipalities,
-addresses and states, then insert up to four rows (municipality, address,
-person, patient).  Each call sees the rows inserted by earlier calls.
+Registering one patient means looking the request up against stored
+patients, blood types, persons, genders, municipalities, addresses and
+states, then inserting up to four rows (municipality, address, person,
+patient); each registration sees the rows inserted by earlier ones.
 
 Here a whole batch of requests is processed at once with the same outcome
-as calling the function once per request in ``request_id`` order:
+as registering them one at a time in ``request_id`` order:
 
 1. Every request is joined once to the stored tables (match counts and ids
    per lookup key) and the result is checkpointed.

@@ -1,7 +1,7 @@
 """The seven standard hospital reports and the job that runs them all.
 
-Each report keeps the meaning of the original SQL report it replaces,
-including its surprising corners (a strict mean comparison over all staff, a
+Each report keeps its established meaning, including its surprising
+corners (a strict mean comparison over all staff, a
 top-k cut that returns nothing with fewer than k groups, a positional
 crosstab that shifts counts when a gender is missing).
 """

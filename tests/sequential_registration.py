@@ -1,6 +1,6 @@
 """A plain, one-request-at-a-time model of patient registration, used as the test oracle.
 
-It follows the original stored function step by step over in-memory tables;
+It follows the registration steps for one request at a time over in-memory tables;
 bulk registration on Spark must give the same outcomes, ids and rows.
 """
 
