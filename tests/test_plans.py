@@ -32,3 +32,18 @@ def test_payroll_window_runs_on_grouped_rows_only(spark, data_root):
     window_at = text.find("Window [")
     assert window_at >= 0
     assert "HashAggregate" in text[window_at:]
+
+
+def test_sequences_never_window_per_patient_or_person(spark, data_root):
+    import re
+    db_dir = os.path.join(data_root, "sf0.001")
+    for job in (clinical.readmission_chains, clinical.patient_timeline, clinical.bed_turnover):
+        text = plan(job(spark, db_dir))
+        for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", text):
+            assert "id_paciente" not in spec and "id_persona" not in spec and "_cama" not in spec
+
+
+def test_census_does_not_expand_stays(spark, data_root):
+    db_dir = os.path.join(data_root, "sf0.001")
+    text = plan(clinical.daily_census(spark, db_dir))
+    assert text.count("sequence(") <= 1
