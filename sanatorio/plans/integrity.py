@@ -420,3 +420,74 @@ FROM rules r LEFT JOIN found f ON f.tipo = r.tipo AND f.regla = r.regla
 
 
 AUDIT_SCHEMA_SQL = _audit_sql()
+
+
+# --------------------------------------------------------------------------
+# Validated appends for any stored table
+
+
+def new_row_violations(spark: SparkSession, source, table: str, new_rows: DataFrame) -> DataFrame:
+    """(tipo, regla, violaciones) for new rows of ``table`` against every rule of the schema.
+
+    Keys are checked against the stored rows and the other new rows;
+    references against stored parents (and the new rows themselves when the
+    table refers to itself); required columns, value checks, widths and time
+    formats on the new rows alone.  Rules without violations give 0.
+    """
+    t = as_tables(spark, source)
+    key_cols = list(PRIMARY_KEYS[table])
+    stored_keys = t[table].select(*key_cols).dropna().distinct().withColumn("_stored", F.lit(True))
+    repeats = new_rows.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_k"))
+    keyed = new_rows.join(repeats, key_cols, "left").join(stored_keys, key_cols, "left")
+    null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
+    counts = [keyed.agg(F.count_if(null_key | F.col("_stored").isNotNull() | (F.col("_k") > 1)).alias("v"))
+              .select(F.lit("pk").alias("tipo"), F.lit(f"{table}.{','.join(key_cols)}").alias("regla"), "v")]
+    for child, column, parent in FOREIGN_KEYS:
+        if child != table:
+            continue
+        refs = new_rows.select(F.col(column).alias("valor"))
+        if column in ("camas", "habitaciones"):
+            refs = refs.select(F.explode("valor").alias("valor"))
+        parents = _parent_keys(t).filter(F.col("parent") == parent).select("valor")
+        if parent == table:
+            parents = parents.unionByName(new_rows.select(F.col(key_cols[0]).alias("valor")))
+        orphans = refs.filter(F.col("valor").isNotNull()).join(parents.distinct(), "valor", "left_anti")
+        counts.append(orphans.agg(F.count(F.lit(1)).alias("v")).select(
+            F.lit("fk").alias("tipo"), F.lit(_rule_name(child, column)).alias("regla"), "v"))
+    if table in NOT_NULL:
+        counts.append(_null_counts(t.with_tables(**{table: new_rows}), table, NOT_NULL[table]).select(
+            F.lit("not_null").alias("tipo"), F.concat_ws(".", "tabla", "columna").alias("regla"),
+            F.col("nulos").alias("v")))
+    row_rules = [(name, ~F.expr(pred), F.col(col)) for name, tb, col, pred in PREDICATES if tb == table]
+    if row_rules:
+        hits = _row_violations(new_rows, F.col(key_cols[-1]), row_rules, "string")
+        counts.append(hits.groupBy("regla").agg(F.count(F.lit(1)).alias("v"))
+                      .select(F.lit("check").alias("tipo"), "regla", "v"))
+    dom = _domain_rules(table)
+    if dom:
+        hits = _row_violations(new_rows, F.col(key_cols[-1]), dom, "string")
+        counts.append(hits.groupBy("regla").agg(F.count(F.lit(1)).alias("v"))
+                      .select(F.lit("domain").alias("tipo"), "regla", "v"))
+    found = reduce(DataFrame.unionByName, counts)
+    names = [("pk", f"{table}.{','.join(key_cols)}")]
+    names += [("fk", _rule_name(c, col)) for c, col, _ in FOREIGN_KEYS if c == table]
+    names += [("not_null", f"{table}.{c}") for c in NOT_NULL.get(table, [])]
+    names += [("check", name) for name, tb, _, _ in PREDICATES if tb == table]
+    names += [("domain", name) for name in _domain_rule_names(table)]
+    rules = spark.createDataFrame(names, "tipo string, regla string")
+    return (rules.join(found, ["tipo", "regla"], "left")
+            .select("tipo", "regla", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violaciones")))
+
+
+def append_validated(spark: SparkSession, source, table: str, new_rows: DataFrame, output: str) -> DataFrame:
+    """Append ``new_rows`` to ``table`` only when they break no rule; write the result to ``output``.
+
+    ``output`` receives the stored rows plus, when valid, the new rows (a
+    rerun overwrites it).  Returns the per-rule counts with ``anexado``.
+    """
+    t = as_tables(spark, source)
+    result = new_row_violations(spark, t, table, new_rows).transform(materialise)
+    ok = result.agg(F.sum("violaciones").alias("v")).first()["v"] == 0
+    combined = t[table].unionByName(new_rows.select(*t[table].columns)) if ok else t[table]
+    combined.write.mode("overwrite").parquet(output)
+    return result.withColumn("anexado", F.lit(ok))

@@ -84,3 +84,19 @@ def test_width_rules_count_characters_not_bytes(spark, data_root):
 def test_audit_has_one_row_per_rule(spark, data_root):
     counts = _counts(spark, _tables(spark, data_root))
     assert len(counts) == len(integrity.audit_rules())
+
+
+def test_append_validated_accepts_clean_rows_and_rejects_faulty_ones(spark, data_root, tmp_path):
+    t = _tables(spark, data_root)
+    top = t.persona.agg(F.max("id_persona")).first()[0]
+    # Made-up new persons: one clean, then the same with a repeated id and a missing surname.
+    clean = t.persona.limit(1).withColumn("id_persona", F.lit(top + 1).cast("bigint"))
+    ok = {r.regla: (r.violaciones, r.anexado) for r in integrity.append_validated(
+        spark, t, "persona", clean, str(tmp_path / "ok")).collect()}
+    assert all(v == 0 and a for v, a in ok.values())
+    assert spark.read.parquet(str(tmp_path / "ok")).count() == t.persona.count() + 1
+    faulty = clean.unionByName(clean.withColumn("paterno", F.lit(None).cast("string")))
+    bad = {r.regla: (r.violaciones, r.anexado) for r in integrity.append_validated(
+        spark, t, "persona", faulty, str(tmp_path / "bad")).collect()}
+    assert bad["persona.id_persona"][0] == 2 and bad["persona.paterno"][0] == 1 and not bad["persona.paterno"][1]
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == t.persona.count()
