@@ -417,3 +417,28 @@ SELECT request_id, CAST((SELECT coalesce(max(id_persona), 0) FROM persona)
   + row_number() OVER (ORDER BY request_id) AS BIGINT) AS new_id
 FROM solicitud_paciente
 """
+
+
+def _created(spark: SparkSession, source, table: str) -> DataFrame:
+    _, rows = register_batch(spark, source)
+    return rows[table]
+
+
+def register_municipalities(spark: SparkSession, source) -> DataFrame:
+    """New catalogue municipality rows bulk registration creates (get-or-create by name), with their request."""
+    return _created(spark, source, "municipio")
+
+
+def register_addresses(spark: SparkSession, source) -> DataFrame:
+    """New address rows bulk registration creates (get-or-create by street, postcode and number)."""
+    return _created(spark, source, "direccion")
+
+
+def register_persons(spark: SparkSession, source) -> DataFrame:
+    """New person rows bulk registration creates (get-or-create by three names and birth date)."""
+    return _created(spark, source, "persona")
+
+
+def register_patient_rows(spark: SparkSession, source) -> DataFrame:
+    """New patient rows bulk registration creates, with the CURP upper-cased."""
+    return _created(spark, source, "paciente")

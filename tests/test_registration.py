@@ -134,3 +134,15 @@ def test_split_batches_equal_one_batch(spark):
     second, _ = registration.register_batch(spark, t2, requests=t.solicitud_paciente.filter("request_id > 1"))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, first.unionByName(second).collect()))
     assert callable(current_tables)
+
+
+def test_per_table_new_rows_equal_model(spark, data_root):
+    db_dir = os.path.join(data_root, "sf0.01")
+    _, want_rows = load_and_register(db_dir)
+    jobs = [("municipio", registration.register_municipalities, "clave", "padre"),
+            ("direccion", registration.register_addresses, "id_direccion", "id_municipio"),
+            ("persona", registration.register_persons, "id_persona", "id_direccion"),
+            ("paciente", registration.register_patient_rows, "id_paciente", "id_persona")]
+    for tabla, job, key, parent in jobs:
+        got = sorted((tabla, r[key], r.request_id, r[parent]) for r in job(spark, db_dir).collect())
+        assert got == sorted(w for w in want_rows if w[0] == tabla)
