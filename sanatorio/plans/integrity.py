@@ -299,6 +299,40 @@ def audit_rules() -> list[tuple[str, str]]:
     return rules
 
 
+# Tables whose repeated rows are exact copies sharing the first column:
+# offending rows are counted once per id there, plain row counts elsewhere.
+COPIES_BY_ID = ("venta", "venta_medicamento", "consulta")
+
+
+def _row_rule_counts(t: Tables) -> DataFrame:
+    """(tipo, regla, violaciones) of required columns, value checks and widths, one aggregate per table."""
+    per_table: dict[str, list[tuple[str, str, Column, bool]]] = {}
+    for table, cols in NOT_NULL.items():
+        for c in cols:
+            per_table.setdefault(table, []).append(("not_null", f"{table}.{c}", F.col(c).isNull(), False))
+    for name, table, _, pred in PREDICATES:
+        per_table.setdefault(table, []).append(("check", name, ~F.expr(pred), True))
+    for table in ["persona", "direccion", "personal", "paciente", "venta", "consulta"]:
+        for name, cond, _ in _domain_rules(table):
+            per_table.setdefault(table, []).append(("domain", name, cond, True))
+    for lst, width in CATALOG_WIDTHS.items():
+        cond = (F.col("catalogo") == lst) & (F.char_length(F.rtrim(F.col("etiqueta"))) > width)
+        per_table.setdefault("catalogo", []).append(("domain", f"{lst}.etiqueta", cond, True))
+    parts = []
+    for table, rules in per_table.items():
+        key = F.struct(*[F.col(c) for c in PRIMARY_KEYS[table]])
+        aggs = []
+        for i, (_, _, cond, by_id) in enumerate(rules):
+            if by_id and table in COPIES_BY_ID:
+                aggs.append(F.count_distinct(F.when(cond, key)).alias(f"r{i}"))
+            else:
+                aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}"))
+        pairs = ", ".join(f"'{tipo}', '{regla}', `r{i}`" for i, (tipo, regla, _, _) in enumerate(rules))
+        parts.append(t[table].agg(*aggs).selectExpr(
+            f"stack({len(rules)}, {pairs}) AS (tipo, regla, violaciones)"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def audit_schema(spark: SparkSession, source) -> DataFrame:
     """One violation count per rule; rules without violations give 0."""
     t = as_tables(spark, source)
@@ -310,17 +344,11 @@ def audit_schema(spark: SparkSession, source) -> DataFrame:
     pk = pk.select("tipo", F.element_at(pk_names, F.col("tabla")).alias("regla"), "violaciones")
     fk = check_foreign_key(spark, t).groupBy("regla").count().select(
         F.lit("fk").alias("tipo"), "regla", F.col("count").alias("violaciones"))
-    nn = check_not_null(spark, t).select(
-        F.lit("not_null").alias("tipo"), F.concat_ws(".", "tabla", "columna").alias("regla"),
-        F.col("nulos").alias("violaciones"))
     uq = check_unique(spark, t).agg(F.sum("n").alias("violaciones")).select(
         F.lit("unique").alias("tipo"), F.lit(f"{UNIQUE[0]}.{','.join(UNIQUE[1])}").alias("regla"),
         "violaciones")
-    ck = check_predicate(spark, t).groupBy("regla").count().select(
-        F.lit("check").alias("tipo"), "regla", F.col("count").alias("violaciones"))
-    dm = check_domain(spark, t).groupBy("regla").count().select(
-        F.lit("domain").alias("tipo"), "regla", F.col("count").alias("violaciones"))
-    found = reduce(DataFrame.unionByName, [pk, fk, nn, uq, ck, dm])
+    rows = _row_rule_counts(t)
+    found = reduce(DataFrame.unionByName, [pk, fk, uq, rows.select("tipo", "regla", F.col("violaciones").cast("bigint"))])
     rules = spark.createDataFrame(audit_rules(), "tipo string, regla string")
     return (rules.join(found, ["tipo", "regla"], "left")
             .select("tipo", "regla",
