@@ -100,7 +100,7 @@ x AS (SELECT per.*, CAST(round(ingresos * 100) AS HUGEINT) AS a, CAST(round(tota
 SELECT x.id_personal, c.etiqueta AS tpersonal, CAST(ventas AS BIGINT) AS ventas,
   CAST(ingresos AS DECIMAL(38,2)) AS ingresos, CAST(ventas_altas AS BIGINT) AS ventas_altas,
   CAST(sign(a) * sign(b) * ((2 * abs(a) * 100000000 + abs(b)) // (2 * abs(b))) AS DECIMAL(38,0))
-    / 1000000 AS participacion
+    * CAST(0.000001 AS DECIMAL(38,6)) AS participacion
 FROM x LEFT JOIN personal p ON p.id_personal = x.id_personal
 LEFT JOIN catalogo c ON c.catalogo = 'tipopersonal' AND c.clave = p.id_tipopersonal
 """
@@ -283,7 +283,7 @@ x AS (SELECT *, f + c + e AS t, CAST(round(f * 100) AS HUGEINT) AS a, CAST(round
 SELECT CAST(anio AS INTEGER) AS anio, CAST(f AS DECIMAL(38,2)) AS farmacia, CAST(c AS DECIMAL(38,2)) AS consultas,
   CAST(e AS DECIMAL(38,2)) AS estancias, CAST(t AS DECIMAL(38,2)) AS total,
   CASE WHEN b <> 0 THEN CAST(sign(a) * sign(b) * ((2 * abs(a) * 100000000 + abs(b)) // (2 * abs(b))) AS DECIMAL(38,0))
-    / 1000000 END AS pct_farmacia
+    * CAST(0.000001 AS DECIMAL(38,6)) END AS pct_farmacia
 FROM x
 """
 

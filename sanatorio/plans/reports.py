@@ -247,7 +247,7 @@ x AS (SELECT tpersonal, s, total, CAST(round(s * 100) AS HUGEINT) AS a,
 SELECT tpersonal, CAST(s AS DECIMAL(38,2)) AS sueldo_por_tpersonal,
        CAST(total AS DECIMAL(38,2)) AS sueldo_total,
        CAST(sign(a) * sign(b) * ((2 * abs(a) * 100000000 + abs(b)) // (2 * abs(b))) AS DECIMAL(38,0))
-         / 1000000 AS porcentaje
+         * CAST(0.000001 AS DECIMAL(38,6)) AS porcentaje
 FROM x ORDER BY tpersonal
 """
 
