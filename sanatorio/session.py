@@ -44,14 +44,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names a folder every executor can reach and it is
-    used as is.  Only when it is unset (a laptop or a test run) is a fresh local
-    folder created and registered.
+    used as is (a cluster session without it is an error).  Only when it is
+    unset on a local master (a laptop or a test run) is a fresh local folder
+    created and registered.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="sanatorio-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     if sc.getCheckpointDir() is None:
