@@ -106,15 +106,19 @@ def _first_col(t: Tables, table: str) -> str:
 
 
 def _pk_rows(t: Tables, table: str) -> DataFrame:
+    """Repeated key values of one table, and its null-key rows, grouped on the raw key columns."""
+    keys = list(PRIMARY_KEYS[table])
+    grouped = (t[table].select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     if table == "catalogo":
-        key = F.when(F.col("catalogo").isNotNull() & F.col("clave").isNotNull(),
-                     F.concat_ws(":", F.col("catalogo"), F.col("clave").cast("string")))
+        valor = F.concat_ws(":", F.col("catalogo"), F.col("clave").cast("string"))
     else:
-        key = F.col(_first_col(t, table)).cast("string")
-    return (t[table].select(key.alias("valor"))
-            .groupBy("valor").agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("valor").isNull() | (F.col("n") > 1))
-            .select(F.lit(table).alias("tabla"), "valor", "n"))
+        valor = F.col(keys[0]).cast("string")
+    offending = grouped.filter(null_key | (F.col("n") > 1))
+    # All null-key rows form one group, whichever key column is null.
+    return (offending.select(F.when(~null_key, valor).alias("valor"), "n")
+            .groupBy("valor").agg(F.sum("n").alias("n"))
+            .select(F.lit(table).alias("tabla"), "valor", F.col("n").cast("bigint")))
 
 
 def check_primary_key(spark: SparkSession, source) -> DataFrame:
