@@ -104,5 +104,6 @@ def sample_sales_audit(spark: SparkSession, source, fraction: float = 0.01, seed
     t = as_tables(spark, source)
     buckets = 1_000_000
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("id_venta")), F.lit(buckets))
-    return (sales(t, "fecha", "costo").filter(u < F.lit(int(round(fraction * buckets))))
+    # Copies share their id, so all are in or out: sample first, then drop repeats.
+    return (sales(t, "fecha", "costo", where=u < F.lit(int(round(fraction * buckets))))
             .select("id_venta", F.year("fecha").alias("anio"), "costo"))

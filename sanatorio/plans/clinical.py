@@ -54,8 +54,7 @@ GROUP BY 1, 2
 def doctor_workload(spark: SparkSession, source) -> DataFrame:
     """Consultations, distinct patients and the busiest day's count per doctor and month."""
     t = as_tables(spark, source)
-    c = (consultations(t, "fecha", "id_personal", "id_paciente")
-         .filter(F.col("id_personal").isNotNull())
+    c = (consultations(t, "fecha", "id_personal", "id_paciente", where=F.col("id_personal").isNotNull())
          .withColumn("mes", F.trunc("fecha", "month")))
     per_month = c.groupBy("id_personal", "mes").agg(
         F.count(F.lit(1)).alias("consultas"), F.count_distinct("id_paciente").alias("pacientes"))
@@ -82,7 +81,7 @@ def consulting_room_use(spark: SparkSession, source) -> DataFrame:
         F.col("clave").alias("id_consultorio"), F.col("numero").alias("consultorio"), F.col("padre").alias("_piso"))
     floors = catalog_list(t.catalogo, "piso").select(F.col("clave").alias("_piso"), F.col("numero").alias("npiso"))
     located = rooms.join(floors, "_piso", "left").select("id_consultorio", "consultorio", "npiso")
-    c = (consultations(t, "fecha", "id_consultorio").filter(F.col("id_consultorio").isNotNull())
+    c = (consultations(t, "fecha", "id_consultorio", where=F.col("id_consultorio").isNotNull())
          .join(F.broadcast(located), "id_consultorio", "left"))
     return c.groupBy("consultorio", "npiso", F.year("fecha").alias("anio")).agg(
         F.count(F.lit(1)).alias("consultas"), F.count_distinct("fecha").alias("dias_con_uso"))
@@ -101,7 +100,7 @@ FROM c LEFT JOIN r ON r.clave = c.id_consultorio GROUP BY 1, 2, 3
 def diagnosis_term_frequency(spark: SparkSession, source) -> DataFrame:
     """Consultations per year mentioning each diagnosis term (split at commas and periods)."""
     t = as_tables(spark, source)
-    c = consultations(t, "fecha", "diagnostico").filter(F.col("diagnostico").isNotNull())
+    c = consultations(t, "fecha", "diagnostico", where=F.col("diagnostico").isNotNull())
     terms = (c.select("id_consulta", F.year("fecha").alias("anio"),
                       F.explode(F.split("diagnostico", "[,.]")).alias("_t"))
              .select("id_consulta", "anio", normalise_text(F.col("_t")).alias("termino"))
@@ -394,7 +393,7 @@ FROM c
 def patient_visit_history(spark: SparkSession, source) -> DataFrame:
     """Per patient: first and last consultation, consultations, admissions and days in hospital."""
     t = as_tables(spark, source)
-    c = (consultations(t, "id_paciente", "fecha").filter(F.col("id_paciente").isNotNull())
+    c = (consultations(t, "id_paciente", "fecha", where=F.col("id_paciente").isNotNull())
          .groupBy("id_paciente").agg(F.min("fecha").alias("primera"), F.max("fecha").alias("ultima"),
                                      F.count(F.lit(1)).alias("consultas")))
     done = F.col("fechaegreso") >= F.col("fechaingreso")
@@ -505,7 +504,7 @@ def patient_timeline(spark: SparkSession, source) -> DataFrame:
     """
     t = as_tables(spark, source)
     pac = t.paciente.select("id_paciente", "id_persona").dropDuplicates(["id_paciente"])
-    compras = (sales(t, "id_persona", "fecha", "costo").filter(F.col("id_persona").isNotNull())
+    compras = (sales(t, "id_persona", "fecha", "costo", where=F.col("id_persona").isNotNull())
                .select("id_persona", F.lit("compra").alias("tipo"), F.col("id_venta").alias("id_evento"),
                        "fecha", F.col("costo").alias("importe")))
     cons = (consultations(t, "id_paciente", "fecha", "precio").join(pac, "id_paciente")

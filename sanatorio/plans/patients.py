@@ -78,9 +78,9 @@ WHERE id_paciente IS NOT NULL
 
 def _spend_parts(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Purchases per buyer, consultations per patient and finished stays per patient."""
-    compras = (sales(t, "id_persona", "costo").filter(F.col("id_persona").isNotNull())
+    compras = (sales(t, "id_persona", "costo", where=F.col("id_persona").isNotNull())
                .groupBy("id_persona").agg(money_sum("costo").alias("compras")))
-    consultas = (consultations(t, "id_paciente", "precio").filter(F.col("id_paciente").isNotNull())
+    consultas = (consultations(t, "id_paciente", "precio", where=F.col("id_paciente").isNotNull())
                  .groupBy("id_paciente").agg(money_sum("precio").alias("consultas")))
     dias = stay_days(F.col("fechaingreso"), F.col("fechaegreso")).cast(DecimalType(10, 0))
     estancias = (t.ingreso.filter(F.col("fechaegreso").isNotNull() & F.col("id_paciente").isNotNull())
@@ -196,10 +196,10 @@ def patient_spend_breakdown(spark: SparkSession, source) -> DataFrame:
     """
     t = as_tables(spark, source)
     zero = F.lit(0).cast(MONEY38)
-    compras = (sales(t, "id_persona", "fecha", "costo").filter(F.col("id_persona").isNotNull())
+    compras = (sales(t, "id_persona", "fecha", "costo", where=F.col("id_persona").isNotNull())
                .groupBy("id_persona", F.year("fecha").alias("anio"))
                .agg(money_sum("costo").alias("compras")))
-    cons = (consultations(t, "id_paciente", "fecha", "precio").filter(F.col("id_paciente").isNotNull())
+    cons = (consultations(t, "id_paciente", "fecha", "precio", where=F.col("id_paciente").isNotNull())
             .groupBy("id_paciente", F.year("fecha").alias("anio"))
             .agg(money_sum("precio").alias("consultas")))
     dias = stay_days(F.col("fechaingreso"), F.col("fechaegreso")).cast(DecimalType(10, 0))

@@ -77,7 +77,7 @@ WHERE rango <= 10
 def seller_performance(spark: SparkSession, source, high_value: float = 2000) -> DataFrame:
     """Per seller: sales, revenue, high-value sales and share of all revenue with a seller."""
     t = as_tables(spark, source)
-    s = sales(t, "id_personal", "costo").filter(F.col("id_personal").isNotNull())
+    s = sales(t, "id_personal", "costo", where=F.col("id_personal").isNotNull())
     per = s.groupBy("id_personal").agg(
         F.count(F.lit(1)).alias("ventas"), money_sum("costo").alias("ingresos"),
         F.count_if(F.col("costo") > F.lit(high_value).cast("decimal(18,2)")).alias("ventas_altas"))
@@ -153,7 +153,7 @@ def prescribed_vs_sold(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     pres = t.receta_medicamento.groupBy("id_medicamento").agg(
         F.sum("cantidad").cast("bigint").alias("recetadas"))
-    filling = sales(t, "id_receta").filter(F.col("id_receta").isNotNull()).select("id_venta")
+    filling = sales(t, "id_receta", where=F.col("id_receta").isNotNull()).select("id_venta")
     sold = (sale_lines(t, "id_venta", "id_medicamento", "cantidad").join(filling, "id_venta", "left_semi")
             .groupBy("id_medicamento").agg(F.sum("cantidad").cast("bigint").alias("vendidas")))
     return (pres.join(sold, "id_medicamento", "full")
@@ -232,7 +232,7 @@ WHERE posicion > 1000 AND posicion <= 1050
 def top_buyers(spark: SparkSession, source, top: int = 20) -> DataFrame:
     """The ``top`` people spending most at the pharmacy each year, ties kept."""
     t = as_tables(spark, source)
-    spend = (sales(t, "id_persona", "fecha", "costo").filter(F.col("id_persona").isNotNull())
+    spend = (sales(t, "id_persona", "fecha", "costo", where=F.col("id_persona").isNotNull())
              .groupBy(F.year("fecha").alias("anio"), "id_persona")
              .agg(money_sum("costo").alias("gasto")))
     ranked = rank_within(spend, ["anio"], [F.desc("gasto")], top)

@@ -53,9 +53,8 @@ def top_paid_seller(spark: SparkSession, source, min_cost: float = 2000,
     the same are returned too; rows without a person or gender label drop.
     """
     t = as_tables(spark, source)
-    high = (sales(t, "id_personal", "costo")
-            .filter(F.col("costo") > F.lit(min_cost).cast("decimal(18,2)"))
-            .filter(F.col("id_personal").isNotNull()))
+    high = sales(t, "id_personal", "costo",
+                 where=(F.col("costo") > F.lit(min_cost).cast("decimal(18,2)")) & F.col("id_personal").isNotNull())
     sellers = (high.groupBy("id_personal").count()
                .filter(F.col("count") > F.lit(min_sales)).select("id_personal"))
     top = (t.personal.join(sellers, "id_personal", "left_semi")
