@@ -1,6 +1,7 @@
 """Streaming patient registration.
 
-Requests arrive in ``recibido`` order, which is also request order.  Each
+Requests arrive in ``recibido`` order, which is also request order (a
+request arriving after a later one was registered stops the stream).  Each
 micro-batch is registered with the batch job against the stored tables plus
 every row created by earlier micro-batches, so outcomes and ids equal those
 of registering the whole table at once.  Created rows and outcomes are
@@ -13,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from sanatorio.plans.registration import register_batch, validate_new_rows
@@ -49,6 +51,12 @@ def register_stream(spark: SparkSession, source, landing: str, out: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.persist()
+        done = read_batches(spark, os.path.join(out, "resultado"), OUTCOME_SCHEMA, before=batch_id)
+        last_done = done.agg(F.max("request_id")).first()[0]
+        first_new = requests.agg(F.min("request_id")).first()[0]
+        if last_done is not None and first_new is not None and first_new <= last_done:
+            raise ValueError(f"request {first_new} arrived after request {last_done} was registered; "
+                             "requests must arrive in request order")
         tables = current_tables(spark, source, out, before=batch_id)
         result, rows = register_batch(spark, tables, requests=requests)
         bad = validate_new_rows(tables, rows).limit(20).collect()
