@@ -106,3 +106,27 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column | s
     scanned = running_max(flagged, "_pos", F.col("_start"), "_head")
     return (scanned.withColumn(out, (F.col("_pos") - F.col("_head") + 1).cast("bigint"))
             .drop("_pos", "_start", "_head", "_has_prev", *[f"_prev_{g}" for g in group]))
+
+
+def running_sums(df: DataFrame, order: list[Column | str], cols: list[str], suffix: str = "_acum") -> DataFrame:
+    """Inclusive running sums of ``cols`` in a total ``order``, without a single-partition sort.
+
+    Rows are range-partitioned and sorted within partitions, materialised,
+    and each row's sum is the total of all earlier partitions (a running sum
+    over the small table of per-partition totals) plus the running sum within
+    its own partition, which holds about 1/n of the rows whatever the keys.
+    """
+    indexed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .transform(materialise))
+    totals = indexed.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                      for c in cols])
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per partition: the broadcast is bounded by the partition count.
+    out = indexed.join(F.broadcast(offsets), "_pid")
+    for c in cols:
+        out = out.withColumn(f"{c}{suffix}", (F.sum(c).over(within) + F.col(f"_o_{c}")).cast("bigint"))
+    return out.drop("_pid", "_mid", *[f"_o_{c}" for c in cols])

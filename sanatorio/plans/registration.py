@@ -38,7 +38,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanatorio.operators.keys import dense_positions
+from sanatorio.operators.keys import dense_positions, running_sums
 from sanatorio.session import materialise
 from sanatorio.sources.tables import Tables, as_tables
 
@@ -220,27 +220,24 @@ def classify_batch(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS)
     raise RuntimeError(f"registration did not settle in {max_rounds} rounds")
 
 
-def _new_ids(decided: DataFrame, kind: str, base: DataFrame) -> DataFrame:
-    """Dense new ids (base max + position in request order) for the requests creating ``kind``."""
-    creators = decided.filter(_creates(kind)).select("request_id")
-    numbered = dense_positions(creators, [F.asc("request_id")], col="_pos")
-    return (numbered.crossJoin(F.broadcast(base))
-            .select("request_id", (F.col("_pos") + F.col("_base")).alias(f"new_{kind}")))
-
-
 def resolve(t: Tables, decided: DataFrame) -> DataFrame:
-    """Attach new ids and the resolved foreign keys of every created row."""
-    bases = {
-        "pac": t.paciente.agg(F.coalesce(F.max("id_paciente"), F.lit(0)).alias("_base")),
-        "per": t.persona.agg(F.coalesce(F.max("id_persona"), F.lit(0)).alias("_base")),
-        "dir": t.direccion.agg(F.coalesce(F.max("id_direccion"), F.lit(0)).alias("_base")),
-        "mun": t.catalogo.filter(F.col("catalogo") == "municipio").agg(
-            F.coalesce(F.max("clave"), F.lit(0)).alias("_base")),
-    }
-    out = decided
-    for kind, base in bases.items():
-        ids = _new_ids(decided, kind, base)
-        out = out.join(ids, "request_id", "left")
+    """Attach new ids and the resolved foreign keys of every created row.
+
+    New ids of each kind are the table's maximum plus the running count of
+    creating requests in request order, all four kinds in one pass.
+    """
+    bases = (t.paciente.agg(F.coalesce(F.max("id_paciente"), F.lit(0)).alias("_base_pac"))
+             .crossJoin(t.persona.agg(F.coalesce(F.max("id_persona"), F.lit(0)).alias("_base_per")))
+             .crossJoin(t.direccion.agg(F.coalesce(F.max("id_direccion"), F.lit(0)).alias("_base_dir")))
+             .crossJoin(t.catalogo.filter(F.col("catalogo") == "municipio").agg(
+                 F.coalesce(F.max("clave"), F.lit(0)).alias("_base_mun"))))
+    flags = decided.select("request_id", *[_creates(kind).cast("int").alias(f"_cr_{kind}") for kind in CREATES])
+    counted = running_sums(flags, [F.asc("request_id")], [f"_cr_{kind}" for kind in CREATES])
+    ids = counted.crossJoin(F.broadcast(bases)).select(
+        "request_id", *[F.when(F.col(f"_cr_{kind}") == 1, F.col(f"_base_{kind}") + F.col(f"_cr_{kind}_acum"))
+                        .alias(f"new_{kind}") for kind in CREATES])
+    out = decided.join(ids, "request_id", "left")
+    for kind in CREATES:
         # The id given to the earliest earlier creator this request found.
         found = ids.select(F.col("request_id").alias(f"f_{kind}"), F.col(f"new_{kind}").alias(f"fid_{kind}"))
         out = out.join(found, f"f_{kind}", "left")

@@ -103,3 +103,17 @@ def test_number_within_groups_matches_row_number(spark):
         seen[g] = seen.get(g, 0) + 1
         want[k] = seen[g]
     assert got == want
+
+
+def test_running_sums_match_cumulative_sums(spark):
+    from sanatorio.operators.keys import running_sums
+    rnd = random.Random(11)
+    rows = [(k, rnd.choice([0, 1]), rnd.randrange(5)) for k in rnd.sample(range(10**6), 300)]
+    df = spark.createDataFrame(rows, "k bigint, a int, b int")
+    got = {r.k: (r.a_acum, r.b_acum) for r in running_sums(df.repartition(5), ["k"], ["a", "b"]).collect()}
+    sa = sb = 0
+    want = {}
+    for k, a, b in sorted(rows):
+        sa, sb = sa + a, sb + b
+        want[k] = (sa, sb)
+    assert got == want
