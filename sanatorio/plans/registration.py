@@ -77,11 +77,21 @@ def _any(conds: list[Column]) -> Column:
 
 
 def _count_lookup(requests: DataFrame, table: DataFrame, req_keys: list[Column], tab_keys: list[Column],
-                  id_col: Column, name: str) -> DataFrame:
-    """Join each request to the number of table rows with equal keys and their smallest id."""
-    tab = table.select(*[k.alias(f"_{name}_k{i}") for i, k in enumerate(tab_keys)], id_col.alias("_id"))
-    tab = (tab.dropna(subset=[f"_{name}_k{i}" for i in range(len(tab_keys))])
-           .groupBy(*[f"_{name}_k{i}" for i in range(len(tab_keys))])
+                  id_col: Column, name: str, narrow: bool = True) -> DataFrame:
+    """Join each request to the number of table rows with equal keys and their smallest id.
+
+    With ``narrow`` the table is first cut to the keys the requests ask for
+    (a semi-join that adaptive execution broadcasts when the batch's key set
+    is small), so a batch of requests never groups a whole large table; the
+    fixed-size catalogue lists skip that step.
+    """
+    key_names = [f"_{name}_k{i}" for i in range(len(tab_keys))]
+    wanted = requests.select(*[k.alias(n) for k, n in zip(req_keys, key_names)]).dropna().distinct()
+    tab = table.select(*[k.alias(n) for k, n in zip(tab_keys, key_names)], id_col.alias("_id"))
+    tab = tab.dropna(subset=key_names)
+    if narrow:
+        tab = tab.join(wanted, key_names, "left_semi")
+    tab = (tab.groupBy(*key_names)
            .agg(F.count(F.lit(1)).alias(f"{name}_n"), F.min("_id").alias(f"{name}_id")))
     cond = None
     for i, k in enumerate(req_keys):
@@ -103,7 +113,7 @@ def enrich_requests(t: Tables, requests: DataFrame) -> DataFrame:
     cat = t.catalogo.filter(F.col("catalogo").isin("tiposangre", "genero", "municipio", "estado"))
     for lst, name in [("tiposangre", "blood"), ("genero", "gen"), ("municipio", "s_mun"), ("estado", "est")]:
         labels = F.broadcast(cat.filter(F.col("catalogo") == lst).dropDuplicates(["clave"]))
-        r = _count_lookup(r, labels, [F.col(lst)], [F.col("etiqueta")], F.col("clave"), name)
+        r = _count_lookup(r, labels, [F.col(lst)], [F.col("etiqueta")], F.col("clave"), name, narrow=False)
     r = _count_lookup(r, t.persona, [F.col(c) for c in PERSON_KEY], [F.col(c) for c in PERSON_KEY],
                       F.col("id_persona"), "s_per")
     r = _count_lookup(r, t.direccion, [F.col(c) for c in ADDRESS_KEY], [F.col(c) for c in ADDRESS_KEY],
