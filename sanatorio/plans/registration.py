@@ -298,25 +298,35 @@ def outcomes(resolved: DataFrame) -> DataFrame:
 
 
 def validate_new_rows(t: Tables, rows: dict[str, DataFrame]) -> DataFrame:
-    """Key and reference violations of the new rows against stored and new rows (empty when valid)."""
+    """Key and reference violations of the new rows against stored and new rows (empty when valid).
+
+    Every check starts from the new rows' keys and meets the stored keys
+    through inner joins, which adaptive execution can run by broadcasting the
+    (small) new side, so the stored key columns are filtered where they lie
+    instead of being shuffled.
+    """
     checks = []
     stored_keys = {"direccion": t.direccion.select("id_direccion"), "persona": t.persona.select("id_persona"),
                    "paciente": t.paciente.select("id_paciente")}
     for table, key in [("direccion", "id_direccion"), ("persona", "id_persona"), ("paciente", "id_paciente")]:
         new = rows[table].select(key)
-        clash = new.join(stored_keys[table], key, "left_semi").union(
+        clash = new.join(stored_keys[table], key).select(key).union(
             new.groupBy(key).count().filter(F.col("count") > 1).select(key))
         checks.append(clash.select(F.lit(f"{table}.{key}").alias("regla"), F.col(key).alias("id")))
-    mun_keys = t.catalogo.filter(F.col("catalogo") == "municipio").select("clave").unionByName(
-        rows["municipio"].select("clave"))
-    dir_keys = t.direccion.select("id_direccion").unionByName(rows["direccion"].select("id_direccion"))
-    per_keys = t.persona.select("id_persona").unionByName(rows["persona"].select("id_persona"))
-    for table, col, parent, pkey in [("direccion", "id_municipio", mun_keys, "clave"),
-                                     ("persona", "id_direccion", dir_keys, "id_direccion"),
-                                     ("paciente", "id_persona", per_keys, "id_persona")]:
-        orphan = (rows[table].filter(F.col(col).isNotNull())
-                  .join(parent.withColumnRenamed(pkey, col), col, "left_anti"))
-        checks.append(orphan.select(F.lit(f"{table}.{col}").alias("regla"), F.col(col).alias("id")))
+    parents = {
+        "id_municipio": (t.catalogo.filter(F.col("catalogo") == "municipio").select(F.col("clave").alias("k")),
+                         rows["municipio"].select(F.col("clave").alias("k"))),
+        "id_direccion": (t.direccion.select(F.col("id_direccion").alias("k")),
+                         rows["direccion"].select(F.col("id_direccion").alias("k"))),
+        "id_persona": (t.persona.select(F.col("id_persona").alias("k")),
+                       rows["persona"].select(F.col("id_persona").alias("k"))),
+    }
+    for table, col in [("direccion", "id_municipio"), ("persona", "id_direccion"), ("paciente", "id_persona")]:
+        refs = rows[table].select(F.col(col).alias("k")).filter(F.col("k").isNotNull()).distinct()
+        stored, created = parents[col]
+        found = refs.join(stored, "k").select("k").union(refs.join(created, "k").select("k")).distinct()
+        orphan = refs.join(found, "k", "left_anti")
+        checks.append(orphan.select(F.lit(f"{table}.{col}").alias("regla"), F.col("k").alias("id")))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)

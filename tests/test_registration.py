@@ -146,3 +146,19 @@ def test_per_table_new_rows_equal_model(spark, data_root):
     for tabla, job, key, parent in jobs:
         got = sorted((tabla, r[key], r.request_id, r[parent]) for r in job(spark, db_dir).collect())
         assert got == sorted(w for w in want_rows if w[0] == tabla)
+
+
+def test_validation_finds_clashing_ids_and_orphans(spark, data_root):
+    db_dir = os.path.join(data_root, "sf0.001")
+    from sanatorio.sources.tables import Tables
+    from pyspark.sql import functions as F
+    t = Tables(spark, db_dir)
+    _, rows = registration.register_batch(spark, t)
+    assert registration.validate_new_rows(t, rows).count() == 0
+    # Made-up faults: a new patient reusing a stored id and pointing at a person that exists nowhere.
+    stored_id = t.paciente.agg(F.min("id_paciente")).first()[0]
+    bad = dict(rows)
+    bad["paciente"] = rows["paciente"].limit(1).withColumn("id_paciente", F.lit(stored_id)).withColumn(
+        "id_persona", F.lit(-5).cast("bigint"))
+    found = {r.regla for r in registration.validate_new_rows(t, bad).collect()}
+    assert found == {"paciente.id_paciente", "paciente.id_persona"}
