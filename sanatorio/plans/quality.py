@@ -93,8 +93,10 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     ``edges`` holds (node, key) pairs.  Returns (node, component) where the
     component is the smallest node id reachable through shared keys.  Keys
     held by a single node are dropped first.  Each round spreads the minimum
-    label from nodes to keys and back; labels are checkpointed every round
-    to cut the lineage.  Raises if ``max_rounds`` rounds do not converge.
+    label from nodes to keys and back, then lets every node take its label's
+    label (pointer jumping), so long chains of links settle in a logarithmic
+    number of rounds; labels are checkpointed every round to cut the
+    lineage.  Raises if ``max_rounds`` rounds do not converge.
     """
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).dropna().distinct()
     shared = e.groupBy("k").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("k")
@@ -103,9 +105,14 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     for _ in range(max_rounds):
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("lab").alias("klab"))
         pulled = e.join(key_min, "k").groupBy("n").agg(F.min("klab").alias("new"))
-        nxt = (labels.alias("o").join(pulled, "n", "left")
-               .select("n", F.col("o.lab").alias("old"),
-                       F.least(F.col("o.lab"), F.coalesce(F.col("new"), F.col("o.lab"))).alias("lab"))
+        spread = (labels.alias("o").join(pulled, "n", "left")
+                  .select("n", F.col("o.lab").alias("old"),
+                          F.least(F.col("o.lab"), F.coalesce(F.col("new"), F.col("o.lab"))).alias("lab")))
+        # Pointer jumping: a node also takes its label's label (a node of the
+        # same component), which halves the remaining distance each round.
+        hop = labels.select(F.col("n").alias("lab"), F.col("lab").alias("_hop"))
+        nxt = (spread.join(hop, "lab", "left")
+               .select("n", "old", F.least("lab", F.coalesce("_hop", "lab")).alias("lab"))
                .transform(materialise))
         changed = nxt.filter(F.col("lab") != F.col("old")).limit(1).count()
         labels = nxt.select("n", "lab")

@@ -117,3 +117,11 @@ def test_running_sums_match_cumulative_sums(spark):
         sa, sb = sa + a, sb + b
         want[k] = (sa, sb)
     assert got == want
+
+
+def test_connected_components_long_chain(spark):
+    # A made-up chain of 300 nodes, each sharing one key with the next.
+    edges = [(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)]
+    df = spark.createDataFrame(edges, "node bigint, key string")
+    got = {r.node: r.component for r in connected_components(df, max_rounds=20).collect()}
+    assert got == {i: 0 for i in range(300)}
