@@ -352,3 +352,55 @@ def sale_cost_reconciliation(spark: SparkSession, source, tolerance: float = 0.1
               .otherwise("ok"))
     return out.select("id_venta", "costo", F.coalesce("lineas", F.lit(0)).alias("lineas"), "unidades",
                       valor.alias("valor_estimado"), diff.alias("diferencia"), estado.alias("estado"))
+
+
+def prescriptions_by_specialty(spark: SparkSession, source) -> DataFrame:
+    """Prescriptions, lines, units and distinct medicines per consultation specialty and year.
+
+    A prescription counts under the specialty and year of the consultation
+    that issued it (prescriptions without a known consultation are left
+    out); lines are summed per prescription before the join, and
+    ``lineas_por_receta`` is lines over prescriptions (those without lines
+    count with zero).
+    """
+    t = as_tables(spark, source)
+    lines = t.receta_medicamento.groupBy("id_receta").agg(
+        F.count(F.lit(1)).alias("_lineas"), F.sum("cantidad").cast("bigint").alias("_unidades"))
+    meds = t.receta_medicamento.select("id_receta", "id_medicamento")
+    specialties = catalog_list(t.catalogo, "especialidad", "clave", "etiqueta").select(
+        F.col("clave").alias("id_especialidad"), F.col("etiqueta").alias("especialidad"))
+    issued = (t.receta.select("id_receta", "id_consulta")
+              .join(consultations(t, "fecha", "id_especialidad"), "id_consulta")
+              .join(specialties, "id_especialidad", "left")
+              .select("id_receta", "especialidad", F.year("fecha").alias("anio")))
+    per = (issued.join(lines, "id_receta", "left")
+           .groupBy("especialidad", "anio")
+           .agg(F.count(F.lit(1)).alias("recetas"),
+                F.coalesce(F.sum("_lineas"), F.lit(0)).cast("bigint").alias("lineas"),
+                F.coalesce(F.sum("_unidades"), F.lit(0)).cast("bigint").alias("unidades")))
+    distinct_meds = (issued.join(meds, "id_receta").groupBy("especialidad", "anio")
+                     .agg(F.count_distinct("id_medicamento").alias("medicamentos"))
+                     .withColumnRenamed("especialidad", "_esp").withColumnRenamed("anio", "_anio"))
+    # The unknown-specialty group has a NULL label, so the groups meet null-safely.
+    same = F.col("especialidad").eqNullSafe(F.col("_esp")) & (F.col("anio") == F.col("_anio"))
+    return (per.join(distinct_meds, same, "left")
+            .select("especialidad", "anio", "recetas", "lineas", "unidades",
+                    F.coalesce("medicamentos", F.lit(0)).cast("bigint").alias("medicamentos"),
+                    (F.col("lineas") / F.col("recetas")).cast("double").alias("lineas_por_receta")))
+
+
+PRESCRIPTIONS_BY_SPECIALTY_SQL = """
+WITH c AS (SELECT DISTINCT id_consulta, fecha, id_especialidad FROM consulta),
+i AS (SELECT r.id_receta, k.etiqueta AS especialidad, year(c.fecha) AS anio
+      FROM receta r JOIN c ON c.id_consulta = r.id_consulta
+      LEFT JOIN catalogo k ON k.catalogo = 'especialidad' AND k.clave = c.id_especialidad),
+l AS (SELECT id_receta, count(*) AS n, sum(cantidad) AS u FROM receta_medicamento GROUP BY 1),
+p AS (SELECT especialidad, anio, count(*) AS recetas, coalesce(sum(l.n), 0) AS lineas, coalesce(sum(l.u), 0) AS unidades
+      FROM i LEFT JOIN l USING (id_receta) GROUP BY 1, 2),
+m AS (SELECT especialidad, anio, count(DISTINCT rm.id_medicamento) AS medicamentos
+      FROM i JOIN receta_medicamento rm USING (id_receta) GROUP BY 1, 2)
+SELECT p.especialidad, CAST(p.anio AS INTEGER) AS anio, CAST(recetas AS BIGINT) AS recetas,
+  CAST(lineas AS BIGINT) AS lineas, CAST(unidades AS BIGINT) AS unidades,
+  CAST(coalesce(medicamentos, 0) AS BIGINT) AS medicamentos, lineas::DOUBLE / recetas AS lineas_por_receta
+FROM p LEFT JOIN m ON m.especialidad IS NOT DISTINCT FROM p.especialidad AND m.anio = p.anio
+"""
