@@ -105,26 +105,28 @@ def _first_col(t: Tables, table: str) -> str:
 # Primary keys
 
 
-def _pk_rows(t: Tables, table: str) -> DataFrame:
-    """Repeated key values of one table, and its null-key rows, grouped on the raw key columns."""
-    keys = list(PRIMARY_KEYS[table])
-    grouped = (t[table].select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    if table == "catalogo":
-        valor = F.concat_ws(":", F.col("catalogo"), F.col("clave").cast("string"))
-    else:
-        valor = F.col(keys[0]).cast("string")
-    offending = grouped.filter(null_key | (F.col("n") > 1))
-    # All null-key rows form one group, whichever key column is null.
-    return (offending.select(F.when(~null_key, valor).alias("valor"), "n")
-            .groupBy("valor").agg(F.sum("n").alias("n"))
-            .select(F.lit(table).alias("tabla"), "valor", F.col("n").cast("bigint")))
-
-
 def check_primary_key(spark: SparkSession, source) -> DataFrame:
-    """Key values held by more than one row, and one row per table with null keys."""
+    """Key values held by more than one row, and one row per table with null keys.
+
+    The keys of all tables are grouped in one pass over their union, keyed
+    by (table, list name, id): only the catalogue has a list name.
+    """
     t = as_tables(spark, source)
-    return reduce(DataFrame.unionByName, [_pk_rows(t, name) for name in STORED_TABLES])
+    parts = []
+    for table in STORED_TABLES:
+        keys = PRIMARY_KEYS[table]
+        list_col = F.col("catalogo") if table == "catalogo" else F.lit(None).cast("string")
+        parts.append(t[table].select(F.lit(table).alias("tabla"), list_col.alias("_list"),
+                                     F.col(keys[-1]).cast("bigint").alias("_id")))
+    grouped = reduce(DataFrame.unionByName, parts).groupBy("tabla", "_list", "_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    null_key = F.col("_id").isNull() | ((F.col("tabla") == "catalogo") & F.col("_list").isNull())
+    valor = F.when(F.col("tabla") == "catalogo",
+                   F.concat_ws(":", F.col("_list"), F.col("_id").cast("string"))).otherwise(F.col("_id").cast("string"))
+    # All null-key rows of a table form one group, whichever key column is null.
+    return (grouped.filter(null_key | (F.col("n") > 1))
+            .select("tabla", F.when(~null_key, valor).alias("valor"), "n")
+            .groupBy("tabla", "valor").agg(F.sum("n").cast("bigint").alias("n")))
 
 
 # --------------------------------------------------------------------------
