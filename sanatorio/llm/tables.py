@@ -18,9 +18,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def keyed_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the key and the text, as columns ``doc_id`` and ``text``, whatever else the table holds."""
-    return df.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+def keyed_text(df: DataFrame, id_col: str, text_col: str, whole: bool = False) -> DataFrame:
+    """Only the key and the text, as columns ``doc_id`` and ``text``, whatever else the table holds.
+
+    ``whole`` adds the complete row as the column ``row``.
+    """
+    return df.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"),
+                     *[F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")] * whole)
+
+
+def row_type(df: DataFrame, whole: bool) -> str:
+    """The schema text of the column ``row``, to append to that of an operator's own columns."""
+    return f", row {df.schema.simpleString()}" if whole else ""
 
 
 def id_type(df: DataFrame, id_col: str) -> str:
@@ -32,7 +41,7 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict | None], sche
     """Apply ``make`` to runs of rows with a bounded amount of text each.
 
     ``make`` gets a record batch and returns the output columns by name, or
-    None when the run gives no rows.
+    None when the run gives no rows.  A column ``row`` is passed on.
     """
     return df.mapInArrow(functools.partial(_mapped, make, text_col, slice_bytes), schema)
 
@@ -42,6 +51,8 @@ def _mapped(make, text_col: str, slice_bytes: int, batches: Iterator[pa.RecordBa
         for part in slices(batch, text_col, slice_bytes):
             out = make(part)
             if out is not None:
+                if "row" in part.schema.names:
+                    out["row"] = part.column("row")
                 yield pa.RecordBatch.from_pydict(out)
 
 
