@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanatorio.llm.lattice import learn, pieces, word_log_probabilities
+from sanatorio.llm.lattice import known_words, learn
 from sanatorio.llm.tables import id_type, keyed_text, map_texts, read, row_type, stored
 from sanatorio.llm.words import Words, byte_class, column_bytes
 
@@ -20,18 +21,11 @@ UNDETERMINED = "und"
 LETTERS = byte_class([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
 
-def unique_words(words: Words) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words and, for each word, its place among them."""
-    _, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    return [data[a:z] for a, z in zip(words.starts[at].tolist(), words.ends[at].tolist())], place
-
-
 def _count(batch: pa.RecordBatch) -> dict | None:
     words = Words(*column_bytes(batch.column("text")), LETTERS)
     if not len(words.hashes):
         return None
-    names, place = unique_words(words)
+    names, place = words.distinct()
     model = batch.column("doc_id").to_numpy(zero_copy_only=False)[words.owner]
     pair, n = np.unique(model * len(names) + place, return_counts=True)
     return {"model": pair // len(names), "word": pa.array(names, pa.binary()).take(pa.array(pair % len(names))), "n": n}
@@ -59,14 +53,12 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sampl
 
 
 def _predict(tokenizer_dir: str | None, shared, batch: pa.RecordBatch) -> dict:
-    languages, model = shared.value
+    name, (languages, model) = shared.value
     lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
     if languages:
         words = Words(*column_bytes(batch.column("text")), LETTERS)
-        names, place = unique_words(words)
-        by_word = word_log_probabilities(pieces(tokenizer_dir), model, names)
-        total = np.stack([np.bincount(words.owner, by_word[place, k], batch.num_rows)
-                          for k in range(len(languages))], 1)
+        by_word = known_words(name, tokenizer_dir, model).look_up(words)
+        total = np.stack([np.bincount(words.owner, by_word[:, k], batch.num_rows) for k in range(len(languages))], 1)
         odds = np.exp(total - total.max(1, keepdims=True))
         best = total.argmax(1)
         score = np.where(lettered, odds.max(1) / odds.sum(1), 0.0)
@@ -86,7 +78,7 @@ def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], toke
     was learned get ``und`` with score 0.  Repeated rows are judged each.
     ``whole`` adds the row itself.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, model))
     texts = keyed_text(docs, id_col, text_col, whole).withColumns({
         "lettered": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)), "text": F.lower("text")})
     return map_texts(texts, functools.partial(_predict, tokenizer_dir, shared),

@@ -21,8 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanatorio.llm.words import Words
+
 VOCABULARY = "piece_bpe_32k.model"
 WORDS_AT_ONCE = 20_000
+KNOWN_WORDS = 1_500_000
 ROUNDS = 2
 PRIOR_WEIGHT = 100.0
 
@@ -109,6 +112,45 @@ def word_log_probabilities(vocabulary: Pieces, model: np.ndarray, words: list[by
     return out
 
 
+class KnownWords:
+    """Log probabilities of words met so far, in a table of bounded size sorted by word hash."""
+
+    def __init__(self, vocabulary: Pieces, model: np.ndarray, limit: int = KNOWN_WORDS):
+        self.vocabulary, self.model, self.limit = vocabulary, model, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.values = np.zeros(0, np.uint64), np.zeros((0, self.model.shape[1]))
+
+    def look_up(self, words: Words) -> np.ndarray:
+        """One row for each word."""
+        keys, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        out = np.empty((len(keys), self.model.shape[1]))
+        out[known] = self.values[at[known]]
+        out[~known] = word_log_probabilities(self.vocabulary, self.model, words.texts(first[~known]))
+        if len(self.keys) + len(keys) > self.limit:
+            self._clear()
+            at = np.zeros(len(keys), np.int64)
+        self.keys = np.insert(self.keys, at[~known], keys[~known])
+        self.values = np.insert(self.values, at[~known], out[~known], axis=0)
+        return out[place]
+
+
+_known: dict[str, KnownWords] = {}
+
+
+def known_words(name: str, tokenizer_dir: str | None, model: np.ndarray) -> KnownWords:
+    """The table of the model called ``name``, kept while this worker process uses no other model."""
+    if name not in _known:
+        _known.clear()
+        _known[name] = KnownWords(pieces(tokenizer_dir), model)
+    return _known[name]
+
+
 def _expected(tokenizer_dir: str | None, shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Expected uses of each piece over the words of a task, by model."""
     vocabulary, model = pieces(tokenizer_dir), shared.value

@@ -128,8 +128,15 @@ class Words:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def text(self, i: int) -> bytes:
-        return self.data[self.starts[i]:self.ends[i]].tobytes()
+    def texts(self, at: np.ndarray) -> list[bytes]:
+        """The words at the given places."""
+        data = self.data.tobytes()
+        return [data[a:z] for a, z in zip(self.starts[at].tolist(), self.ends[at].tolist())]
+
+    def distinct(self) -> tuple[list[bytes], np.ndarray]:
+        """The distinct words and, for each word, its place among them."""
+        _, first, place = np.unique(self.hashes, return_index=True, return_inverse=True)
+        return self.texts(first), place
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
