@@ -52,10 +52,9 @@ def _set_key(shingles: np.ndarray) -> list[int]:
 
 def _sketch(size: int, batch: pa.RecordBatch) -> dict:
     sets = shingle_sets(Words(*column_bytes(batch.column("text")), NON_SPACE, ASCII_LOWER), size)
-    odd = np.arange(1, 2 * ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    band = np.arange(BANDS, dtype=np.uint64)
-    bands = [signed(mix((signature(s).reshape(BANDS, ROWS).astype(np.uint64) * odd).sum(1) ^ mix(band + np.uint64(1))))
-             if len(s) else None for s in sets]
+    # Each coordinate is scrambled with its number before a band's are added up.
+    place = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(32)
+    bands = [signed(mix(signature(s).astype(np.uint64) | place).reshape(BANDS, ROWS).sum(1)) if len(s) else None for s in sets]
     return {"doc_id": batch.column("doc_id"), "n": [len(s) for s in sets],
             "key": pa.array([_set_key(s) for s in sets], pa.list_(pa.int64())), "bands": pa.array(bands, pa.list_(pa.int64()))}
 
