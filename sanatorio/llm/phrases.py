@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanatorio.llm.key_filter import key_filter, may_hold, passes
 from sanatorio.llm.tables import id_type, keyed_text, map_texts, read, stored
 from sanatorio.llm.winnowing import window_minima
 from sanatorio.llm.words import Words, column_bytes, rolling, signed
 
 WINDOW = 35
 GRAM = 8
-FILTER_BITS = 27
+SLICE_BYTES = 1 << 20
 
 
 def _grams(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,8 +39,7 @@ def _candidates(window: int, shared, batch: pa.RecordBatch) -> dict | None:
     """Windows whose fingerprint occurs again, as far as the filter can tell."""
     words = Words(*column_bytes(batch.column("text")))
     starts, picked, grams = _grams(words, window)
-    slot = grams[picked] >> np.uint64(64 - FILTER_BITS)
-    starts = starts[(shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
+    starts = starts[may_hold(shared.value, grams[picked])]
     if not len(starts):
         return None
     text = np.searchsorted(words.first, starts, "right") - 1
@@ -47,16 +47,6 @@ def _candidates(window: int, shared, batch: pa.RecordBatch) -> dict | None:
             "start": (starts - words.first[text]).astype(np.int32)}
 
 
-def _filter(fingerprints: DataFrame) -> np.ndarray:
-    """A bit for each leading part of a hash that any fingerprint has; its size is fixed."""
-    slot = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
-    rows = fingerprints.groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.expr(f"bit_or(shiftleft(1L, CAST(shiftrightunsigned(fingerprint, {64 - FILTER_BITS}) & 63 AS int)))").alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
 def _cover(starts: list[int], window: int) -> Iterator[int]:
     """Few of the recurring windows that together cover the same words."""
     end = -1
@@ -105,14 +95,19 @@ def drop_recurring_phrases(docs: DataFrame, window: int = WINDOW, id_col: str =
     kind, texts = id_type(docs, id_col), keyed_text(docs, id_col, text_col)
     fingerprints = map_texts(texts, functools.partial(_fingerprints, window), "fingerprint bigint")
     again = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = docs.sparkSession.sparkContext.broadcast(_filter(again))
-    windows = stored(map_texts(texts, functools.partial(_candidates, window, shared),
-                               f"phrase bigint, doc_id {kind}, start int"), "windows")
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(again, F.col("fingerprint")))
+    # Finding the candidates again costs less than storing them.
+    windows = map_texts(texts, functools.partial(_candidates, window, shared), f"phrase bigint, doc_id {kind}, start int",
+                        slice_bytes=SLICE_BYTES)
     recurring = windows.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1").select("phrase")
-    found = (windows.join(recurring, "phrase").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_set("start").alias("starts")))
-    marked = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    return map_texts(marked, functools.partial(_removed, window), f"doc_id {kind}, n_words bigint, n_removed bigint, text string")
+    found = stored(windows.join(recurring, "phrase").groupBy(F.col("doc_id").alias("_id"))
+                   .agg(F.sort_array(F.collect_set("start")).alias("starts")), "recurring-windows")
+    # Texts without any recurring passage needn't be shuffled to meet their passages.
+    hit = passes(key_filter(found, F.xxhash64("_id")), F.xxhash64("doc_id"))
+    marked = (texts.filter(hit).join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+              .union(texts.filter(~hit).withColumn("starts", F.lit(None).cast("array<int>"))))
+    return map_texts(marked, functools.partial(_removed, window), f"doc_id {kind}, n_words bigint, n_removed bigint, text string",
+                     slice_bytes=SLICE_BYTES)
 
 
 def recurring_phrase_report(spark: SparkSession, folder: str) -> DataFrame:
