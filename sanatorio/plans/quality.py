@@ -1,11 +1,9 @@
 """Data-quality jobs: duplicate persons, shared national ids and raw form checks.
 
 Person clustering links records through shared normalised names and birth
-dates, or through shared national ids, and finds connected components by
-iterative minimum-label propagation over the bipartite person-key graph.
-No pairs are ever generated: each iteration is two grouped minimums and two
-key joins, so a name or id held by a very large group costs a linear pass,
-not a quadratic one.
+dates, or through shared national ids.  No pairs are generated: each record
+is linked to the first one with its key, so a name or id held by a very
+large group costs a linear pass, not a quadratic one.
 """
 
 from __future__ import annotations
@@ -14,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanatorio.functions.columns import CURP_PATTERN, normalise_text
+from sanatorio.operators.components import connected_components
 from sanatorio.sources.tables import Tables, as_tables
-from sanatorio.session import materialise
 
 
 def _name_key(t: Tables) -> DataFrame:
@@ -86,39 +84,16 @@ FROM paciente WHERE id_persona IS NOT NULL GROUP BY id_persona HAVING count(*) >
 """
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 64) -> DataFrame:
-    """Connected components of the graph linking nodes that share a key.
+def clusters_by_shared_keys(keys: DataFrame, node: str, key: str) -> DataFrame:
+    """Components of the graph linking nodes that share a key, as (node, component).
 
-    ``edges`` holds (node, key) pairs.  Returns (node, component) where the
-    component is the smallest node id reachable through shared keys.  Keys
-    held by a single node are dropped first.  Each round spreads the minimum
-    label from nodes to keys and back, then lets every node take its label's
-    label (pointer jumping), so long chains of links settle in a logarithmic
-    number of rounds; labels are checkpointed every round to cut the
-    lineage.  Raises if ``max_rounds`` rounds do not converge.
+    Every node is linked to the smallest node with its key, so a key held by
+    many nodes gives one link each.  Nodes that share nothing are left out.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).dropna().distinct()
-    shared = e.groupBy("k").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("k")
-    e = e.join(shared, "k", "left_semi").transform(materialise)
-    labels = e.select("n").distinct().withColumn("lab", F.col("n"))
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "n").groupBy("k").agg(F.min("lab").alias("klab"))
-        pulled = e.join(key_min, "k").groupBy("n").agg(F.min("klab").alias("new"))
-        spread = (labels.alias("o").join(pulled, "n", "left")
-                  .select("n", F.col("o.lab").alias("old"),
-                          F.least(F.col("o.lab"), F.coalesce(F.col("new"), F.col("o.lab"))).alias("lab")))
-        # Pointer jumping: a node also takes its label's label (a node of the
-        # same component), which halves the remaining distance each round.
-        hop = labels.select(F.col("n").alias("lab"), F.col("lab").alias("_hop"))
-        nxt = (spread.join(hop, "lab", "left")
-               .select("n", "old", F.least("lab", F.coalesce("_hop", "lab")).alias("lab"))
-               .transform(materialise))
-        changed = nxt.filter(F.col("lab") != F.col("old")).limit(1).count()
-        labels = nxt.select("n", "lab")
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("lab").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    held = keys.select(F.col(node).alias("n"), F.col(key).alias("k")).dropna().distinct()
+    first = held.groupBy("k").agg(F.min("n").alias("first"))
+    links = held.join(first, "k").filter(F.col("n") != F.col("first"))
+    return connected_components(links, "n", "first").withColumnRenamed("node", node)
 
 
 def person_dedup_clusters(spark: SparkSession, source) -> DataFrame:
@@ -134,7 +109,7 @@ def person_dedup_clusters(spark: SparkSession, source) -> DataFrame:
                .filter(F.col("c").isNotNull())
                .join(persons, "id_persona", "left_semi")
                .select("id_persona", F.concat(F.lit("c\u0001"), F.col("c")).alias("key")))
-    comp = connected_components(by_name.unionByName(by_curp), node="id_persona", key="key")
+    comp = clusters_by_shared_keys(by_name.unionByName(by_curp), "id_persona", "key")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamano"))
     return (comp.join(sizes, "component").filter(F.col("tamano") >= 2)
             .select("id_persona", F.col("component").alias("cluster"), "tamano"))

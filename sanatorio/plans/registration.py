@@ -62,13 +62,16 @@ ADDRESS_WIDTHS = [("calle", 30), ("cpostal", 5)]
 MUNICIPALITY_WIDTH = 50
 CURP_WIDTH = 18
 
-MAX_ROUNDS = 200
-
 
 def _too_wide(col: Column, width: int) -> Column:
     return F.coalesce(F.char_length(F.rtrim(col)) > width, F.lit(False))
 
 
+def _fit(col: Column, width: int) -> Column:
+    """A value as a column of that width stores it: excess trailing spaces are cut."""
+    return F.when(F.char_length(col) > width, F.substring(col, 1, width)).otherwise(col)
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
@@ -108,7 +111,9 @@ def enrich_requests(t: Tables, requests: DataFrame) -> DataFrame:
         "request_id", "nombre", "paterno", "materno", "correo", "nacimiento", "telefono", "genero",
         "calle", "cpostal", "numerocalle", "municipio", "estado", "curp", "tiposangre",
         F.lower(F.col("curp")).alias("k_curp"),
-        F.lower(F.upper(F.col("curp"))).alias("k_curp_new"))
+        F.lower(_fit(F.upper(F.col("curp")), CURP_WIDTH)).alias("k_curp_new"),
+        *[_fit(F.col(c), w).alias(f"n_{c}") for c, w in [*PERSON_WIDTHS[:3], *ADDRESS_WIDTHS]],
+        _fit(F.col("municipio"), MUNICIPALITY_WIDTH).alias("n_municipio"))
     r = _count_lookup(r, t.paciente, [F.col("k_curp")], [F.lower(F.col("curp"))], F.col("id_paciente"), "s_curp")
     cat = t.catalogo.filter(F.col("catalogo").isin("tiposangre", "genero", "municipio", "estado"))
     for lst, name in [("tiposangre", "blood"), ("genero", "gen"), ("municipio", "s_mun"), ("estado", "est")]:
@@ -158,8 +163,9 @@ def decide(e: DataFrame) -> DataFrame:
 
 # What each successful step creates.
 CREATES = {"pac": [3, 5, 6, 8], "per": [5, 6, 8], "dir": [6, 8], "mun": [8]}
-# Key a creator exposes to later requests, and the key a request probes with.
-CREATOR_KEYS = {"pac": ["k_curp_new"], "per": PERSON_KEY, "dir": ADDRESS_KEY, "mun": ["municipio"]}
+# Key a creator exposes to later requests, as its row is stored, and the key a request probes with, as typed.
+CREATOR_KEYS = {"pac": ["k_curp_new"], "per": ["n_nombre", "n_paterno", "n_materno", "nacimiento"],
+                "dir": ["n_calle", "n_cpostal", "numerocalle"], "mun": ["n_municipio"]}
 PROBE_KEYS = {"pac": ["k_curp"], "per": PERSON_KEY, "dir": ADDRESS_KEY, "mun": ["municipio"]}
 COUNT_COL = {"pac": "c_curp", "per": "c_per", "dir": "c_addr", "mun": "c_mun"}
 
@@ -209,15 +215,16 @@ def with_created(enriched: DataFrame, decided: DataFrame | None) -> DataFrame:
     return e
 
 
-def classify_batch(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def classify_batch(t: Tables, requests: DataFrame) -> DataFrame:
     """Decide every request as sequential calls in request_id order would.
 
     Returns the enriched requests with ``paso``, ``error`` and the in-batch
-    creator columns of the converged round, checkpointed.
+    creator columns of the converged round, checkpointed.  Each round settles
+    at least the earliest request still open, so the rounds end by themselves.
     """
     enriched = enrich_requests(t, requests).transform(materialise)
     decided = decide(with_created(enriched, None)).transform(materialise)
-    for _ in range(max_rounds):
+    while True:
         narrow = decided.select("request_id", "paso", "error", *{k for ks in CREATOR_KEYS.values() for k in ks})
         nxt = decide(with_created(enriched, narrow)).transform(materialise)
         changed = (nxt.alias("n").join(decided.alias("o"), "request_id")
@@ -227,7 +234,6 @@ def classify_batch(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS)
         decided = nxt
         if changed == 0:
             return decided
-    raise RuntimeError(f"registration did not settle in {max_rounds} rounds")
 
 
 def resolve(t: Tables, decided: DataFrame) -> DataFrame:
@@ -263,11 +269,6 @@ def resolve(t: Tables, decided: DataFrame) -> DataFrame:
                       id_municipio.alias("id_municipio"))
 
 
-def _fit(col: Column, width: int) -> Column:
-    """A value as a column of that width stores it: excess trailing spaces are cut."""
-    return F.when(F.char_length(col) > width, F.substring(col, 1, width)).otherwise(col)
-
-
 def new_rows(resolved: DataFrame) -> dict[str, DataFrame]:
     """The rows to add to each table, typed as the stored tables."""
     mun = resolved.filter(_creates("mun")).select(

@@ -272,14 +272,14 @@ def all_reports(spark: SparkSession, source, output: str | None = None) -> DataF
 
     A rerun replaces earlier outputs; a failing report fails the run.  The
     result is a summary with the number of rows written per report.  Without
-    ``output`` the reports go to a new folder under the shared checkpoint
-    folder.
+    ``output`` the reports go to the folder ``reports`` under the shared
+    checkpoint folder.
     """
     import os
 
-    from sanatorio.session import scratch_path
+    from sanatorio.session import ensure_checkpoint_dir
 
-    out = output or scratch_path(spark, "reports")
+    out = output or os.path.join(ensure_checkpoint_dir(spark), "reports")
     summary = []
     for name, job in REPORTS.items():
         path = os.path.join(out, name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +18,12 @@ def load_typed_tables(spark: SparkSession, source: str, output: str | None = Non
     before anything is written.  Each table is written to
     ``<output>/<name>.parquet`` in overwrite mode, so a rerun replaces it.
     Returns one row per table: rows read, rows written and repeats dropped.
-    Without ``output`` the tables go to a new folder under the shared
-    checkpoint folder.
+    Without ``output`` the tables go to the folder ``tablas`` under the
+    shared checkpoint folder.
     """
-    from sanatorio.session import scratch_path
+    from sanatorio.session import ensure_checkpoint_dir
 
-    out = output or scratch_path(spark, "tablas")
+    out = output or os.path.join(ensure_checkpoint_dir(spark), "tablas")
     for name in tables:
         check_schema(spark, source, name)
     counts = []

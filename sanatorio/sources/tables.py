@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sanatorio.sources.schema import SCHEMAS
@@ -29,11 +30,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, base: str, name: str) -> None:
-    """Raise ``SchemaMismatch`` unless the file's own schema is the declared one.
+    """Raise ``SchemaMismatch`` unless the schema of all the table's files is the declared one.
 
-    Only the Parquet footers are read.
+    Only the Parquet footers are read, by tasks.
     """
-    found = spark.read.parquet(table_path(base, name)).schema
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema
+    except PySparkException as error:
+        raise SchemaMismatch(f"{name}: its files have different types") from error
     declared = SCHEMAS[name]
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]

@@ -58,7 +58,8 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, base: str, schema: str | None = None,
                  before: int | None = None) -> DataFrame:
     """All rows written by micro-batches (optionally only those before batch ``before``)."""
-    if not os.path.exists(base) and schema is not None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    if schema is not None and not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(base)
     if before is not None:

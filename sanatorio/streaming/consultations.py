@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from sanatorio.functions.columns import valid_time
 from sanatorio.streaming.common import read_batches, read_landing, run, write_batch
 
-CAPTURE_DELAY = "1 day"
-
-
 def consultation_problem():
     """Name of the first value rule a consultation breaks, or NULL."""
     return (F.when(F.col("fecha").isNull(), "fecha")
@@ -25,9 +22,8 @@ def ingest_consultations(spark: SparkSession, landing: str, out: str, checkpoint
                          files_per_batch: int | None = 1) -> None:
     """Keep one row per consultation; clean rows to ``<out>/consultas``, others to ``<out>/cuarentena``.
 
-    Consultations arrive in ``capturado`` order and repeats are exact
-    copies, so de-duplication on (id_consulta, capturado) under a watermark
-    is exact with bounded state.
+    Batches are stored as they arrive, however late; repeats are exact copies
+    and fold into one row when the tables are read.
     """
     clean_dir, quarantine_dir = os.path.join(out, "consultas"), os.path.join(out, "cuarentena")
 
@@ -37,11 +33,7 @@ def ingest_consultations(spark: SparkSession, landing: str, out: str, checkpoint
         write_batch(tagged.filter(F.col("motivo").isNotNull()), quarantine_dir, batch_id)
         tagged.unpersist()
 
-    stream = (read_landing(spark, landing, "consulta", files_per_batch)
-              .withColumn("_capturado", F.col("capturado").cast("timestamp"))
-              .withWatermark("_capturado", CAPTURE_DELAY)
-              .dropDuplicates(["id_consulta", "_capturado"]).drop("_capturado"))
-    run(stream, handle, checkpoint)
+    run(read_landing(spark, landing, "consulta", files_per_batch), handle, checkpoint)
 
 
 def quarantined_consultations(spark: SparkSession, out: str) -> DataFrame:

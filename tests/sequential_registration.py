@@ -6,6 +6,8 @@ bulk registration on Spark must give the same outcomes, ids and rows.
 
 from __future__ import annotations
 
+# Widths to which stored text is cut; only spaces can be beyond them.
+STORED_WIDTHS = {"nombre": 30, "paterno": 30, "materno": 30, "calle": 30, "cpostal": 5, "etiqueta": 50, "curp": 18}
 PERSON_WIDTHS = {"nombre": 30, "paterno": 30, "materno": 30, "correo": 40, "telefono": 10}
 
 
@@ -107,6 +109,7 @@ def register_sequential(catalogo, direccion, persona, paciente, requests):
             out[rid] = (None, "too_long", None, None)
             continue
         for tabla, row, parent in new:
+            row = {k: v[:STORED_WIDTHS[k]] if k in STORED_WIDTHS and v else v for k, v in row.items()}
             if tabla == "municipio":
                 mun.append((row["clave"], row["etiqueta"], parent))
                 created.append(("municipio", row["clave"], rid, parent))

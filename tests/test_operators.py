@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sanatorio.operators.keys import dense_positions, lookup_unique
 from sanatorio.operators.ranking import page, rank_within, top_k_with_ties
 from sanatorio.operators.reshape import crosstab_keyed, crosstab_positional
-from sanatorio.plans.quality import connected_components
+from sanatorio.plans.quality import clusters_by_shared_keys
 
 
 def test_dense_positions_are_gapless_and_ordered_for_any_partitioning(spark):
@@ -73,7 +73,7 @@ def test_connected_components_equal_union_find(spark):
         else:
             by_key[k] = n
     df = spark.createDataFrame(edges, "node bigint, key string")
-    got = {r.node: r.component for r in connected_components(df).collect()}
+    got = {r.node: r.component for r in clusters_by_shared_keys(df, "node", "key").collect()}
     multi = {n for n, k in edges if sum(1 for m, j in set(edges) if j == k) >= 2}
     assert got == {n: find(n) for n in multi}
 
@@ -123,5 +123,5 @@ def test_connected_components_long_chain(spark):
     # A made-up chain of 300 nodes, each sharing one key with the next.
     edges = [(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)]
     df = spark.createDataFrame(edges, "node bigint, key string")
-    got = {r.node: r.component for r in connected_components(df, max_rounds=20).collect()}
+    got = {r.node: r.component for r in clusters_by_shared_keys(df, "node", "key").collect()}
     assert got == {i: 0 for i in range(300)}

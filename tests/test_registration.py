@@ -162,3 +162,8 @@ def test_validation_finds_clashing_ids_and_orphans(spark, data_root):
         "id_persona", F.lit(-5).cast("bigint"))
     found = {r.regla for r in registration.validate_new_rows(t, bad).collect()}
     assert found == {"paciente.id_paciente", "paciente.id_persona"}
+
+
+def test_curp_typed_with_a_trailing_space_is_stored_without(spark):
+    out = _compare(spark, [request(1, curp="ABCD900101HDFXYZ01 "), request(2, curp="ABCD900101HDFXYZ01")])
+    assert out[2][0] == "El paciente ya existe"

@@ -74,7 +74,7 @@ def test_consultation_quarantine(spark, tmp_path, small_db):
 
 def test_sale_lines(spark, tmp_path, small_db):
     out = two_runs(spark, tmp_path, small_db, "venta_medicamento", "id_medicamento_venta",
-                   lambda l, o, c: sales.sale_lines_stream(spark, small_db, l, o, c))
+                   lambda l, o, c: sales.sale_lines_stream(spark, l, o, c))
     want = sql_rows(duck(small_db), """WITH l AS (SELECT DISTINCT * FROM venta_medicamento),
         s AS (SELECT DISTINCT id_venta, date_trunc('month', fecha)::DATE AS mes FROM venta)
         SELECT s.mes, l.id_medicamento, c.etiqueta, count(*), sum(l.cantidad) FROM l JOIN s USING (id_venta)
@@ -87,3 +87,14 @@ def test_registration_stream_equals_batch(spark, tmp_path, small_db):
                    lambda l, o, c: registration.register_stream(spark, small_db, l, o, c))
     batch, _ = register_batch(spark, small_db)
     assert rows_of(registration.stream_outcomes(spark, out)) == rows_of(batch)
+
+
+def test_late_file_on_a_uri_path_is_not_lost(spark, tmp_path, small_db):
+    landing = str(tmp_path / "landing")
+    out, ckpt = (f"file://{tmp_path / p}" for p in ("out", "ckpt"))
+    for which in ([3], [0, 1], [2]):
+        land(spark, small_db, "venta", "capturado", landing, 4, which)
+        sales.daily_revenue_stream(spark, f"file://{landing}", out, ckpt)
+    want = duck(small_db).execute("SELECT count(*) FROM (SELECT DISTINCT * FROM venta)").fetchone()[0]
+    total = sales.daily_revenue(spark, out).agg(F.sum(F.col("ventas") + F.col("tardias"))).first()[0]
+    assert total == want
