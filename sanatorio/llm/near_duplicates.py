@@ -84,51 +84,100 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each member of a group has beyond the group's centre, and what it lacks."""
+    own = sets.select("node", F.col("shingles").alias("x"))
+    central = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("y"))
+    return (groups.join(own, "node").join(central, "centre")
+            .withColumn("added", F.array_sort(F.array_except("x", "y")))
+            .withColumn("missing", F.array_sort(F.array_except("y", "x")))
+            .withColumn("n_added", F.size("added")).withColumn("n_missing", F.size("missing")).drop("x", "y"))
+
+
+def _links_apart(differences: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of members that aren't similar to their group's centre.
+
+    Sets a and b differ in what their differences from the centre don't have
+    in common.  When a differs too much from the centre to be linked with it, a
+    link with b needs a certain number of common differences, so the first
+    of them, in a fixed order, lies early enough in both.  Members are joined
+    on such differences alone: first on added shingles, which few copies
+    share, then on missing ones.
+    """
+    own, other = 100 + percent, 100 - percent
+    size = F.col("n_added") + F.col("n_missing")
+    shared = ["centre", "node", "n", "component", "apart", "n_added", "n_missing"]
+    added = differences.select(*shared, F.lit(True).alias("is_added"), F.posexplode("added").alias("at", "shingle"))
+    missing = differences.select(*shared, F.lit(False).alias("is_added"), F.posexplode("missing").alias("at", "shingle"))
+    # What can still be common from this difference on.
+    parts = added.union(missing).withColumn(
+        "rest", F.when(F.col("is_added"), F.col("n_added")).otherwise(F.col("n_missing")) - F.col("at"))
+    key = ["centre", "is_added", "shingle"]
+    mixed = (parts.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                    F.max("apart").alias("any")).filter("low < high AND any").select(key))
+    parts = stored(parts.join(mixed, key), "differences-by-shingle")
+
+    reach = F.col("rest") + F.when(F.col("is_added"), F.col("n_missing")).otherwise(0)
+    central = F.col("n") - F.col("n_added") + F.col("n_missing")
+    early = parts.filter(2 * own * reach > own * size + other * (central - F.col("n")))
+    x = parts.filter("apart").select(*key, *[F.col(c).alias(f"{c}_a") for c in [*shared[1:], "rest"]])
+    y = early.select(*key, *[F.col(c).alias(f"{c}_b") for c in [*shared[1:], "rest"]])
+    differing = F.col("n_added_a") + F.col("n_missing_a") + F.col("n_added_b") + F.col("n_missing_b")
+    needed = own * differing - other * (F.col("n_a") + F.col("n_b"))
+    common = F.least("rest_a", "rest_b") + F.when(F.col("is_added"), F.least("n_missing_a", "n_missing_b")).otherwise(0)
+    pairs = x.join(y, key).filter((F.col("component_a") != F.col("component_b"))
+                                  & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b"))) & (2 * own * common >= needed))
+    pairs = pairs.select("centre", F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+    sides = [differences.select("centre", F.col("node").alias(side), F.col("n").alias(f"n_{side}"), size.alias(f"size_{side}"),
+                                F.col("added").alias(f"added_{side}"), F.col("missing").alias(f"missing_{side}")) for side in "ab"]
+    both = pairs.join(sides[0], ["centre", "a"]).join(sides[1], ["centre", "b"])
+    common = F.size(F.array_intersect("added_a", "added_b")) + F.size(F.array_intersect("missing_a", "missing_b"))
+    return both.filter(own * (F.col("size_a") + F.col("size_b") - 2 * common) <= other * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links that connect all similar nodes, without comparing every pair of a bucket.
 
-    A shingle found in no other candidate can't be common to two of them, so
-    the counts of such shingles bound every pair's similarity.  Each bucket's
-    members are compared with the member that has the smallest share of them,
-    which in a family of edited copies is the original.  Members that this
-    leaves apart are compared with all others that the bound allows.
+    Each bucket's members are compared with its centre, the member that meets
+    most others over all buckets; in a family of edited copies that is the
+    original.  Members that this leaves apart are compared with those that
+    differ from the centre in the same places.  A shingle found in no other
+    candidate can't be common to two of them, so the counts of such shingles
+    rule out many comparisons beforehand.
     """
     buckets = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    wanted = nodes.select("node", "key").join(buckets.select("node").distinct(), "node")
+    met = buckets.groupBy("node").agg(F.sum("members").alias("met"))
+    wanted = nodes.select("node", "key").join(met.select("node"), "node")
     texts = docs.join(wanted, docs["doc_id"] == wanted["node"]).select("doc_id", "text", "key")
     sets = stored(map_texts(texts, functools.partial(_sets, size),
                             f"node {id_type(nodes, 'node')}, shingles array<bigint>"), "shingle-sets")
     own = (sets.select("node", F.explode("shingles").alias("s")).groupBy("s")
            .agg(F.count("*").alias("c"), F.min("node").alias("node")).filter("c = 1")
            .groupBy("node").agg(F.count("*").alias("own")))
-    members = stored(buckets.join(own, "node", "left").select(
-        "bucket", "node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "members")
-
-    centre = members.groupBy("bucket").agg(F.max(F.struct(
-        (F.col("common") / F.col("n")).alias("share"), "node", "n", "common")).alias("centre"))
-    stars = members.join(centre.select("bucket", F.col("centre.node").alias("b"), F.col("centre.n").alias("m"),
-                                       F.col("centre.common").alias("other")), "bucket")
-    stars = stars.filter((F.col("node") != F.col("b")) & _reaches(F.least("common", "other"), "n", "m", percent))
-    first = stored(_confirmed(stars.select(F.col("node").alias("a"), "b").distinct(), sets, percent), "links")
-
-    found = connected_components(first, "a", "b")
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.mode("component").alias("main")).filter("low < high").select("bucket", "main"))
-    placed = stored(placed.join(split, "bucket"), "placed")
-    x = placed.filter("component != main").select(
-        "bucket", "main", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"),
-        F.col("component").alias("of_a"))
+    members = stored(buckets.select("bucket", "node", "n").join(met.join(own, "node", "left"), "node").select(
+        "bucket", "node", "n", "met", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "members")
+
+    centre = members.groupBy("bucket").agg(F.max(F.struct("met", "node", "n", "common")).alias("centre"))
+    groups = members.join(centre, "bucket").select(
+        F.col("centre.node").alias("centre"), F.col("centre.n").alias("m"), F.col("centre.common").alias("other"),
+        "node", "n", "common").filter("node != centre").distinct()
     # A member that shares too little with all others together needs no comparison.
-    x = x.filter(100 * F.col("common_a") >= percent * F.col("n_a"))
-    y = placed.select("bucket", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"),
-                      F.col("component").alias("of_b")).filter(100 * F.col("common_b") >= percent * F.col("n_b"))
-    apart = x.join(y, "bucket").filter(
-        (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & _reaches(F.least("common_a", "common_b"), "n_a", "n_b", percent))
-    return first.union(_confirmed(apart.select("a", "b").distinct(), sets, percent))
+    groups = stored(groups.filter(100 * F.col("common") >= percent * F.col("n")), "groups")
+    stars = groups.filter(_reaches(F.least("common", "other"), "n", "m", percent))
+    first = stored(_confirmed(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")), sets, percent), "links")
+
+    found = stored(connected_components(first, "a", "b"), "components")
+    central = found.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+    placed = groups.join(found, "node", "left").join(central, "centre", "left").select(
+        "centre", "node", "n", F.coalesce("component", "node").alias("component"),
+        (F.coalesce("component", "node") != F.coalesce("main", "centre")).alias("apart"))
+    split = (placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.max("apart").alias("any")).filter("low < high AND any").select("centre"))
+    differences = stored(_differences(placed.join(split, "centre"), sets), "differences")
+    return first.union(_links_apart(differences, percent))
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sanatorio.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from sanatorio.llm.near_duplicates import _differences, _links_apart, drop_near_duplicates, group_near_duplicates
 from tests.llm.samples import odd_texts, text_table
 
 
@@ -48,5 +48,31 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, g) in want.items() if i == g)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_members_apart_from_the_centre_find_all_their_links(spark, percent):
+    rng = random.Random(percent)
+    family = [set(range(100))]
+    for _ in range(250):
+        copy = set(family[0] if rng.random() < 0.4 else rng.choice(family))
+        for _ in range(rng.randrange(12)):
+            if rng.random() < 0.7:
+                copy.discard(rng.randrange(100))
+            if rng.random() < 0.6:
+                copy.add(100 + rng.randrange(60))
+        family.append(copy)
+
+    def similar(a, b):
+        return 100 * len(family[a] & family[b]) >= percent * len(family[a] | family[b])
+
+    near = {i for i in range(len(family)) if similar(i, 0)}
+    want = {(a, b) for b in range(1, len(family)) for a in range(1, b) if similar(a, b) and not {a, b} <= near}
+    assert any(family[a] - family[0] and {a, b}.isdisjoint(near) for a, b in want)
+    sets = spark.createDataFrame([(i, list(s)) for i, s in enumerate(family)], "node bigint, shingles array<bigint>")
+    groups = spark.createDataFrame([(0, i, len(s), 0 if i in near else i, i not in near) for i, s in enumerate(family) if i],
+                                   "centre bigint, node bigint, n bigint, component bigint, apart boolean")
+    got = {tuple(sorted(row)) for row in _links_apart(_differences(groups, sets), percent).collect()}
+    assert got == want
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(text_table(spark, [])).count() == 0
