@@ -15,9 +15,13 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
-# Limits of the suffix-array verdict: share of words in long repeats, and the longest repeat in words.
+# Limits of the suffix-array verdict.  Repeats of ten or more words may hold half as much of a text as
+# five-word windows may.  The longest repeat may be a fixed share of the text: a passage of SHORT_PASSAGE
+# words is always allowed, one of more than MAX_LONGEST never.
 LONG_REPEAT = 10
-MAX_LONG_SHARE = 0.2
+MAX_LONG_SHARE = 0.1
+MAX_LONGEST_SHARE = 0.04
+SHORT_PASSAGE = 50
 MAX_LONGEST = 250
 
 _CHARACTER = ~byte_class(range(0x80, 0xC0))  # every UTF-8 byte but continuations
@@ -113,13 +117,15 @@ def _judge(limits: tuple[float, int], batch: pa.RecordBatch) -> dict:
     top = np.zeros(len(n_words), np.int64)
     np.maximum.at(top, words.owner, longest)
     failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
+    max_long_share, max_longest = limits
+    allowed = np.minimum(np.maximum(MAX_LONGEST_SHARE * n_words, SHORT_PASSAGE), max_longest)
     return {
         "doc_id": batch.column("doc_id"), "n_words": n_words,
         "word_chars": _per_text((NON_SPACE & _CHARACTER)[data], offsets),
         "n_symbols": _per_text(byte_class(SYMBOLS)[data], offsets),
         "n_dup_lines": _repeated_lines(data, offsets), "n_repeat_words": n_repeat,
         "base_failed": failed, "longest_repeat": top, "long_repeat_share": long_share,
-        "kept": ~failed & (long_share <= limits[0]) & (top <= limits[1]),
+        "kept": ~failed & (long_share <= max_long_share) & (top <= allowed),
     }
 
 
@@ -130,7 +136,7 @@ def judge_repetition(docs: DataFrame, max_long_share: float = MAX_LONG_SHARE, ma
     A text fails when it has fewer than 10 words, when over 20 % of its words
     lie in five-word windows found twice, when too large a share of its words
     lies in repeats of ten or more words, or when its longest repeat is too
-    long.  Null and empty texts have no words and fail.  Repeated rows are
+    long for its length or exceeds ``max_longest`` words.  Null and empty texts have no words and fail.  Repeated rows are
     judged each; an empty table gives no rows.
     """
     schema = (f"doc_id {id_type(docs, id_col)}, n_words bigint, word_chars bigint, n_symbols bigint, "

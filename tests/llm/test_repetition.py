@@ -57,5 +57,17 @@ def test_long_repeat_is_dropped_and_clean_text_kept(spark):
     assert rows[0].kept and not rows[1].kept and rows[1].longest_repeat == 300 and not rows[1].base_failed
 
 
+def test_each_limit_on_long_repeats_decides_alone(spark):
+    words = [f"w{i}" for i in range(3000)]
+    clean = " ".join(words[:300] + ["x"] + words[:10])
+    many = " ".join(words[:800] + [w for k in range(0, 60, 12) for w in [f"x{k}", *words[k:k + 12]]])
+    passage = " ".join(words[:2000] + ["x"] + words[:100])
+    rows = {r.doc_id: r for r in judge_repetition(text_table(spark, [clean, many, passage])).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert rows[0].kept and rows[0].longest_repeat == 10
+    assert not rows[1].kept and rows[1].longest_repeat == 12 and 0.1 < rows[1].long_repeat_share < 0.2
+    assert not rows[2].kept and rows[2].longest_repeat == 100 and rows[2].long_repeat_share < 0.1
+
+
 def test_empty_table(spark):
     assert judge_repetition(text_table(spark, [])).count() == 0
