@@ -19,6 +19,7 @@ SAMPLE_TEXTS = 3000
 UNDETERMINED = "und"
 # Runs of ASCII letters and of anything that is not ASCII.
 LETTERS = byte_class([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
+_CHARACTER = ~byte_class(range(0x80, 0xC0))  # every UTF-8 byte but continuations
 
 
 def _count(batch: pa.RecordBatch) -> dict | None:
@@ -31,6 +32,16 @@ def _count(batch: pa.RecordBatch) -> dict | None:
     return {"model": pair // len(names), "word": pa.array(names, pa.binary()).take(pa.array(pair % len(names))), "n": n}
 
 
+def _sample(docs: DataFrame, lang_col: str, text_col: str, sample_texts: int) -> tuple[dict[str, int], DataFrame]:
+    """The number of texts of each language, and those to learn from as ``lang`` and ``text`` in lower case."""
+    named = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.lower(F.col(f"`{text_col}`")).alias("text")).dropna()
+    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
+    if not sizes:
+        return sizes, named
+    share = F.create_map(*[F.lit(x) for k in sorted(sizes) for x in (k, sample_texts / sizes[k])])
+    return sizes, named.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+
+
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS,
           tokenizer_dir: str | None = None) -> tuple[list[str], np.ndarray]:
     """Learn piece probabilities for each language named in ``docs``.
@@ -38,14 +49,11 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sampl
     About ``sample_texts`` whole texts of each language are used, or all if
     there are fewer; a hash of the text picks them.
     """
-    named = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.lower(F.col(f"`{text_col}`")).alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
+    sizes, sample = _sample(docs, lang_col, text_col, sample_texts)
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((0, 0))
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, sample_texts / sizes[k])])
     number = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
-    sample = named.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counted = map_texts(sample.select(number[F.col("lang")].cast("bigint").alias("doc_id"), "text"), _count,
                         "model bigint, word binary, n bigint")
     words = stored(counted.groupBy("model", "word").agg(F.sum("n").alias("n")), "language-words")
@@ -62,12 +70,16 @@ def _predict(tokenizer_dir: str | None, shared, batch: pa.RecordBatch) -> dict:
         odds = np.exp(total - total.max(1, keepdims=True))
         best = total.argmax(1)
         score = np.where(lettered, odds.max(1) / odds.sum(1), 0.0)
+        characters = np.concatenate(([0], np.cumsum(_CHARACTER[words.data], dtype=np.int64)))
+        length = np.bincount(words.owner, characters[words.ends] - characters[words.starts] + 1, batch.num_rows)
+        fit = total.max(1) / np.maximum(length, 1)
         names = pa.array(languages, pa.string()).take(pa.array(best))
     else:
-        score, names = np.zeros(batch.num_rows), pa.nulls(batch.num_rows, pa.string())
+        score, fit = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+        names = pa.nulls(batch.num_rows, pa.string())
         lettered = np.zeros(batch.num_rows, bool)
     return {"doc_id": batch.column("doc_id"), "lang_pred": pc.if_else(pa.array(lettered), names, UNDETERMINED),
-            "score": score}
+            "score": score, "fit": pa.array(fit, mask=~lettered)}
 
 
 def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], tokenizer_dir: str | None = None,
@@ -75,14 +87,24 @@ def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], toke
     """The most likely language of every whole text and its probability among those learned.
 
     A null text, a text without any letter and every text when no language
-    was learned get ``und`` with score 0.  Repeated rows are judged each.
+    was learned get ``und`` with score 0.  ``fit`` is the log probability per
+    character under that language, null for ``und``; unlike the score it
+    is low for a language that was not learned.  Repeated rows are judged each.
     ``whole`` adds the row itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, model))
     texts = keyed_text(docs, id_col, text_col, whole).withColumns({
         "lettered": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)), "text": F.lower("text")})
     return map_texts(texts, functools.partial(_predict, tokenizer_dir, shared),
-                     f"doc_id {id_type(docs, id_col)}, lang_pred string, score double" + row_type(docs, whole))
+                     f"doc_id {id_type(docs, id_col)}, lang_pred string, score double, fit double" + row_type(docs, whole))
+
+
+def usual_fit(docs: DataFrame, model: tuple[list[str], np.ndarray], lang_col: str = "lang", text_col: str = "text",
+              sample_texts: int = SAMPLE_TEXTS, tokenizer_dir: str | None = None) -> DataFrame:
+    """The median ``fit`` of the texts that each language is learned from, as ``lang`` and ``usual``."""
+    _, sample = _sample(docs, lang_col, text_col, sample_texts)
+    found = identify_language(sample, model, tokenizer_dir, id_col="lang")
+    return found.groupBy(F.col("doc_id").alias("lang")).agg(F.median("fit").alias("usual"))
 
 
 def held_out(fold: int, of: int, id_col: str = "doc_id") -> Column:
