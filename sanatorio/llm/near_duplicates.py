@@ -6,7 +6,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanatorio.llm.tables import id_type, keyed_text, map_texts, read, stored
@@ -99,34 +99,33 @@ def _links_apart(differences: DataFrame, percent: int) -> DataFrame:
 
     Sets a and b differ in what their differences from the centre don't have
     in common.  When a differs too much from the centre to be linked with it, a
-    link with b needs a certain number of common differences, so the first
-    of them, in a fixed order, lies early enough in both.  Members are joined
-    on such differences alone: first on added shingles, which few copies
-    share, then on missing ones.
+    link with b needs a certain number of common differences.  Those of each
+    member are put in order, the ones that fewest members share first, so the
+    first common one lies early in b's.  Members are joined on such differences
+    alone; what a whole branch of copies has in common comes last and joins none.
     """
     own, other = 100 + percent, 100 - percent
     size = F.col("n_added") + F.col("n_missing")
-    shared = ["centre", "node", "n", "component", "apart", "n_added", "n_missing"]
-    added = differences.select(*shared, F.lit(True).alias("is_added"), F.posexplode("added").alias("at", "shingle"))
-    missing = differences.select(*shared, F.lit(False).alias("is_added"), F.posexplode("missing").alias("at", "shingle"))
-    # What can still be common from this difference on.
-    parts = added.union(missing).withColumn(
-        "rest", F.when(F.col("is_added"), F.col("n_added")).otherwise(F.col("n_missing")) - F.col("at"))
+    shared = ["centre", "node", "n", "component", "apart", "size"]
+    sized = differences.withColumn("size", size)
+    parts = sized.select(*shared, F.lit(True).alias("is_added"), F.explode("added").alias("shingle")).union(
+        sized.select(*shared, F.lit(False).alias("is_added"), F.explode("missing").alias("shingle")))
     key = ["centre", "is_added", "shingle"]
-    mixed = (parts.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                    F.max("apart").alias("any")).filter("low < high AND any").select(key))
-    parts = stored(parts.join(mixed, key), "differences-by-shingle")
+    mixed = (parts.groupBy(key).agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                    F.max("apart").alias("any")).filter("low < high AND any").select(*key, "members"))
+    # What can still be common from this difference on.
+    onwards = (Window.partitionBy("centre", "node").orderBy(F.desc("members"), "is_added", "shingle")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    central = differences.select("centre", (F.col("n") - F.col("n_added") + F.col("n_missing")).alias("m")).distinct()
+    parts = stored(parts.join(mixed, key).withColumn("rest", F.count("*").over(onwards)).join(central, "centre"), "differences-by-shingle")
 
-    reach = F.col("rest") + F.when(F.col("is_added"), F.col("n_missing")).otherwise(0)
-    central = F.col("n") - F.col("n_added") + F.col("n_missing")
-    early = parts.filter(2 * own * reach > own * size + other * (central - F.col("n")))
+    early = parts.filter(2 * own * F.col("rest") > own * F.col("size") + other * (F.col("m") - F.col("n")))
     x = parts.filter("apart").select(*key, *[F.col(c).alias(f"{c}_a") for c in [*shared[1:], "rest"]])
     y = early.select(*key, *[F.col(c).alias(f"{c}_b") for c in [*shared[1:], "rest"]])
-    differing = F.col("n_added_a") + F.col("n_missing_a") + F.col("n_added_b") + F.col("n_missing_b")
-    needed = own * differing - other * (F.col("n_a") + F.col("n_b"))
-    common = F.least("rest_a", "rest_b") + F.when(F.col("is_added"), F.least("n_missing_a", "n_missing_b")).otherwise(0)
+    needed = own * (F.col("size_a") + F.col("size_b")) - other * (F.col("n_a") + F.col("n_b"))
     pairs = x.join(y, key).filter((F.col("component_a") != F.col("component_b"))
-                                  & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b"))) & (2 * own * common >= needed))
+                                  & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
+                                  & (2 * own * F.least("rest_a", "rest_b") >= needed))
     pairs = pairs.select("centre", F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
     sides = [differences.select("centre", F.col("node").alias(side), F.col("n").alias(f"n_{side}"), size.alias(f"size_{side}"),
