@@ -74,3 +74,8 @@ def percent_of(part: Column, total: Column) -> Column:
 def stay_days(start: Column, end: Column) -> Column:
     """Billed days of a stay: both end days count."""
     return F.datediff(end, start) + F.lit(1)
+
+
+def fitted(col: Column, width: int) -> Column:
+    """A value as a column of that width stores it: excess trailing spaces are cut."""
+    return F.when(F.char_length(col) > width, F.substring(col, 1, width)).otherwise(col)

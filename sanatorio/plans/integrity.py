@@ -270,6 +270,14 @@ def _domain_rules(table: str) -> list[tuple[str, Column, Column]]:
     return rules
 
 
+def row_domain_faults(table: str) -> list[Column]:
+    """Conditions under which a row of the table holds text too wide or no time of day."""
+    if table == "catalogo":
+        return [(F.col("catalogo") == name) & (F.char_length(F.rtrim(F.col("etiqueta"))) > width)
+                for name, width in CATALOG_WIDTHS.items()]
+    return [fault for _, fault, _ in _domain_rules(table)]
+
+
 def check_domain(spark: SparkSession, source) -> DataFrame:
     """Text values wider than their declared width, and malformed times of day."""
     t = as_tables(spark, source)

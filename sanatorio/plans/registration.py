@@ -27,8 +27,9 @@ birth date (new patient only); 4 unknown gender; 5 known municipality and
 address (new person and patient); 6 known municipality (also a new
 address); 7 unknown state; 8 new municipality, address, person and
 patient.  A lookup matching several rows gives ``error='ambiguous'``, an
-inserted value wider than its column ``error='too_long'``; such requests
-create nothing and use no ids.
+inserted value wider than its column ``error='too_long'`` and a new address
+without a postcode ``error='missing'``; such requests create nothing and use
+no ids.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanatorio.functions.columns import fitted
 from sanatorio.operators.keys import dense_positions, running_sums
 from sanatorio.session import materialise
 from sanatorio.sources.tables import Tables, as_tables
@@ -67,11 +69,6 @@ def _too_wide(col: Column, width: int) -> Column:
     return F.coalesce(F.char_length(F.rtrim(col)) > width, F.lit(False))
 
 
-def _fit(col: Column, width: int) -> Column:
-    """A value as a column of that width stores it: excess trailing spaces are cut."""
-    return F.when(F.char_length(col) > width, F.substring(col, 1, width)).otherwise(col)
-
-
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
@@ -111,9 +108,9 @@ def enrich_requests(t: Tables, requests: DataFrame) -> DataFrame:
         "request_id", "nombre", "paterno", "materno", "correo", "nacimiento", "telefono", "genero",
         "calle", "cpostal", "numerocalle", "municipio", "estado", "curp", "tiposangre",
         F.lower(F.col("curp")).alias("k_curp"),
-        F.lower(_fit(F.upper(F.col("curp")), CURP_WIDTH)).alias("k_curp_new"),
-        *[_fit(F.col(c), w).alias(f"n_{c}") for c, w in [*PERSON_WIDTHS[:3], *ADDRESS_WIDTHS]],
-        _fit(F.col("municipio"), MUNICIPALITY_WIDTH).alias("n_municipio"))
+        F.lower(fitted(F.upper(F.col("curp")), CURP_WIDTH)).alias("k_curp_new"),
+        *[fitted(F.col(c), w).alias(f"n_{c}") for c, w in [*PERSON_WIDTHS[:3], *ADDRESS_WIDTHS]],
+        fitted(F.col("municipio"), MUNICIPALITY_WIDTH).alias("n_municipio"))
     r = _count_lookup(r, t.paciente, [F.col("k_curp")], [F.lower(F.col("curp"))], F.col("id_paciente"), "s_curp")
     cat = t.catalogo.filter(F.col("catalogo").isin("tiposangre", "genero", "municipio", "estado"))
     for lst, name in [("tiposangre", "blood"), ("genero", "gen"), ("municipio", "s_mun"), ("estado", "est")]:
@@ -157,7 +154,9 @@ def decide(e: DataFrame) -> DataFrame:
                 .when(step == 6, F.col("tl_pac") | F.col("tl_per") | F.col("tl_dir"))
                 .when(step == 8, F.col("tl_pac") | F.col("tl_per") | F.col("tl_dir") | F.col("tl_mun"))
                 .otherwise(False))
-    error = F.when(step == 0, amb).when(too_long, F.lit("too_long"))
+    # A new address needs a postcode.
+    missing = step.isin(*CREATES["dir"]) & F.col("cpostal").isNull()
+    error = F.when(step == 0, amb).when(too_long, F.lit("too_long")).when(missing, F.lit("missing"))
     return e.withColumn("paso", step).withColumn("error", error)
 
 
@@ -273,17 +272,17 @@ def new_rows(resolved: DataFrame) -> dict[str, DataFrame]:
     """The rows to add to each table, typed as the stored tables."""
     mun = resolved.filter(_creates("mun")).select(
         F.lit("municipio").alias("catalogo"), F.col("new_mun").alias("clave"),
-        _fit(F.col("municipio"), MUNICIPALITY_WIDTH).alias("etiqueta"),
+        fitted(F.col("municipio"), MUNICIPALITY_WIDTH).alias("etiqueta"),
         F.lit(None).cast("int").alias("numero"), F.col("est_id").alias("padre"), "request_id")
     dire = resolved.filter(_creates("dir")).select(
-        F.col("new_dir").alias("id_direccion"), _fit(F.col("calle"), 30).alias("calle"),
-        _fit(F.col("cpostal"), 5).alias("cpostal"), "numerocalle", "id_municipio", "request_id")
+        F.col("new_dir").alias("id_direccion"), fitted(F.col("calle"), 30).alias("calle"),
+        fitted(F.col("cpostal"), 5).alias("cpostal"), "numerocalle", "id_municipio", "request_id")
     per = resolved.filter(_creates("per")).select(
-        F.col("new_per").alias("id_persona"), *[_fit(F.col(c), w).alias(c) for c, w in PERSON_WIDTHS[:3]],
-        _fit(F.col("correo"), 40).alias("correo"), "nacimiento", _fit(F.col("telefono"), 10).alias("telefono"),
+        F.col("new_per").alias("id_persona"), *[fitted(F.col(c), w).alias(c) for c, w in PERSON_WIDTHS[:3]],
+        fitted(F.col("correo"), 40).alias("correo"), "nacimiento", fitted(F.col("telefono"), 10).alias("telefono"),
         F.col("gen_id").alias("id_genero"), "id_direccion", "request_id")
     pac = resolved.filter(_creates("pac")).select(
-        F.col("new_pac").alias("id_paciente"), _fit(F.upper(F.col("curp")), CURP_WIDTH).alias("curp"),
+        F.col("new_pac").alias("id_paciente"), fitted(F.upper(F.col("curp")), CURP_WIDTH).alias("curp"),
         "id_persona", F.col("blood_id").alias("id_tiposangre"), "request_id")
     return {"municipio": mun, "direccion": dire, "persona": per, "paciente": pac}
 
@@ -395,7 +394,7 @@ def register_classify(spark: SparkSession, source) -> DataFrame:
             .when((F.col("s_mun_n") >= 1) & (F.col("s_addr_n") >= 1), 5)
             .when(F.col("s_mun_n") >= 1, 6).when(F.col("est_n") == 0, 7).otherwise(8))
     n = (F.when(paso == 1, F.col("s_curp_n")).when(paso == 3, F.col("s_per_n"))
-         .when(paso == 5, F.col("s_addr_n")).when(paso == 6, F.col("s_mun_n")).otherwise(0))
+         .when(paso == 5, F.greatest("s_mun_n", "s_addr_n")).when(paso == 6, F.col("s_mun_n")).otherwise(0))
     return d.select("request_id", paso.alias("paso"), n.cast("bigint").alias("n_matches"))
 
 
@@ -416,7 +415,7 @@ SELECT request_id,
   CASE WHEN nc > 0 THEN 1 WHEN nb = 0 THEN 2 WHEN np >= 1 THEN 3 WHEN ng = 0 THEN 4
        WHEN nm >= 1 AND na >= 1 THEN 5 WHEN nm >= 1 THEN 6 WHEN ne = 0 THEN 7 ELSE 8 END AS paso,
   CAST(CASE WHEN nc > 0 THEN nc WHEN nb = 0 THEN 0 WHEN np >= 1 THEN np WHEN ng = 0 THEN 0
-       WHEN nm >= 1 AND na >= 1 THEN na WHEN nm >= 1 THEN nm ELSE 0 END AS BIGINT) AS n_matches
+       WHEN nm >= 1 AND na >= 1 THEN greatest(nm, na) WHEN nm >= 1 THEN nm ELSE 0 END AS BIGINT) AS n_matches
 FROM x
 """
 

@@ -75,13 +75,25 @@ SCHEMAS: dict[str, StructType] = {
         ("calle", StringType()), ("cpostal", StringType()), ("numerocalle", IntegerType()),
         ("municipio", StringType()), ("estado", StringType()), ("curp", StringType()),
         ("tiposangre", StringType())),
+    "precio_medicamento": _schema(
+        ("id_precio", LongType()), ("id_medicamento", LongType()), ("desde", DateType()), ("precio", MONEY)),
+    "alergia_paciente": _schema(
+        ("id_alergia_paciente", LongType()), ("alergia", StringType()), ("id_paciente", LongType())),
+    "personal_ingreso": _schema(
+        ("id_personal_ingreso", LongType()), ("id_personal", LongType()), ("id_ingreso", LongType())),
+    "especialista": _schema(
+        ("id_especialista", LongType()), ("id_personal", LongType()), ("universidad", StringType()),
+        ("especialidades", ArrayType(LongType(), True))),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that no declared constraint covers; they are read, but neither loaded as typed tables nor audited.
+UNAUDITED: tuple[str, ...] = ("precio_medicamento", "alergia_paciente", "personal_ingreso", "especialista")
+
+TABLE_NAMES: tuple[str, ...] = tuple(n for n in SCHEMAS if n not in UNAUDITED)
 
 # The stored tables audited by the integrity checks (registration requests are
 # raw input, not stored rows).
-STORED_TABLES: tuple[str, ...] = tuple(n for n in SCHEMAS if n != "solicitud_paciente")
+STORED_TABLES: tuple[str, ...] = tuple(n for n in TABLE_NAMES if n != "solicitud_paciente")
 
 # Primary key of each table: its first column, except the catalogue, which is
 # keyed by the pair (list name, key within the list).

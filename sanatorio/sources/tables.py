@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sanatorio.sources.schema import SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
 
@@ -30,19 +35,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, base: str, name: str) -> None:
-    """Raise ``SchemaMismatch`` unless the schema of all the table's files is the declared one.
+    """Raise ``SchemaMismatch`` unless every file of the table has the declared columns and types.
 
-    Only the Parquet footers are read, by tasks.
+    Files are looked at one by one, as a column missing from some of them
+    doesn't show in the table's common schema.  Only their footers are read.
     """
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema
-    except PySparkException as error:
-        raise SchemaMismatch(f"{name}: its files have different types") from error
-    declared = SCHEMAS[name]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{name}: expected {want}, found {got}")
+    def fields(schema: StructType) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    files = [unquote(f) for f in read_table(spark, base, name).inputFiles()]
+    want = fields(SCHEMAS[name])
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, got in zip(files, pool.map(lambda f: fields(spark.read.parquet(f).schema), files)):
+            if got != want:
+                raise SchemaMismatch(f"{name}: expected {want}, found {got} in {file}")
 
 
 class Tables:

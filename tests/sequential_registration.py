@@ -19,6 +19,10 @@ class TooLong(Exception):
     pass
 
 
+class Missing(Exception):
+    pass
+
+
 def _eq(a, b):
     return a is not None and b is not None and a == b
 
@@ -102,12 +106,17 @@ def register_sequential(catalogo, direccion, persona, paciente, requests):
                     raise TooLong()
                 if tabla == "paciente" and _wide(row["curp"], 18):
                     raise TooLong()
+            if any(tabla == "direccion" and row["cpostal"] is None for tabla, row, _ in new):
+                raise Missing()
         except Ambiguous:
             out[rid] = (None, "ambiguous", None, None)
             continue
         except TooLong:
             out[rid] = (None, "too_long", None, None)
             continue
+        except Missing:
+            out[rid] = (None, "missing", None, None)
+            continue
         for tabla, row, parent in new:
             row = {k: v[:STORED_WIDTHS[k]] if k in STORED_WIDTHS and v else v for k, v in row.items()}
             if tabla == "municipio":

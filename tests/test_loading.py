@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sanatorio.plans.ingest import append_validated_sales
 from sanatorio.sources.loading import load_typed_tables
-from sanatorio.sources.tables import SchemaMismatch, Tables, read_table
+from sanatorio.sources.tables import SchemaMismatch, Tables, check_schema, read_table
 
 
 def test_rerun_replaces_and_counts_repeats(spark, tmp_path, small_db):
@@ -51,3 +51,13 @@ def test_faulty_batch_is_not_appended(spark, tmp_path, small_db):
     written = spark.read.parquet(os.path.join(out, "venta"))
     batch_day = F.to_date(F.col("capturado")) == F.to_date(F.lit(last))
     assert written.filter(batch_day).count() == 0
+
+
+def test_column_missing_from_one_file_is_found(spark, tmp_path, small_db):
+    rows = read_table(spark, small_db, "receta").limit(5)
+    path = str(tmp_path / "receta.parquet")
+    rows.write.parquet(path)
+    check_schema(spark, str(tmp_path), "receta")
+    rows.drop("tratamiento").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark, str(tmp_path), "receta")
