@@ -33,6 +33,17 @@ def lookup_unique(requests: DataFrame, table: DataFrame, keys: list[str], id_col
             .drop(f"{prefix}cnt", f"{prefix}min", *[f"{prefix}k_{k}" for k in keys]))
 
 
+def left_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join on a numeric ``key`` that many ``rows`` may lack.
+
+    Rows without a key match nothing; they are dealt over the tasks by the
+    column ``spread_by`` instead of meeting in one.
+    """
+    spread = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(0)
+    return (rows.withColumn("_spread", spread)
+            .join(table.withColumn("_spread", (F.col(key) * 0).cast("bigint")), [key, "_spread"], "left").drop("_spread"))
+
+
 def dense_positions(df: DataFrame, order: list[Column | str], col: str = "posicion",
                     start: Column | int = 1, partitions: int | None = None) -> DataFrame:
     """Number rows 1..N (plus ``start - 1``) in a total ``order``, without a single-partition sort.

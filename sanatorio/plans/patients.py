@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -94,11 +94,12 @@ def person_spend(t: Tables) -> DataFrame:
            .groupBy("id_persona").agg(F.count(F.lit(1)).alias("_np"), F.min("id_paciente").alias("_pid")))
     compras, consultas, estancias = _spend_parts(t)
     ambiguous = F.coalesce(F.col("_np"), F.lit(0)) > 1
+    # Patients meet their sums first: every one has a key, unlike persons who are no patient.
+    pac = (pac.join(consultas.withColumnRenamed("id_paciente", "_pid"), "_pid", "left")
+           .join(estancias.withColumnRenamed("id_paciente", "_pid"), "_pid", "left"))
     base = (t.persona.select("id_persona").join(pac, "id_persona", "left")
             .withColumn("id_paciente", F.when(F.col("_np") == 1, F.col("_pid")))
-            .join(compras, "id_persona", "left")
-            .join(consultas, "id_paciente", "left")
-            .join(estancias, "id_paciente", "left"))
+            .join(compras, "id_persona", "left"))
     parts = {c: F.when(~ambiguous, F.col(c)) for c in ("compras", "consultas", "estancias")}
     total = (parts["compras"] + parts["consultas"] + parts["estancias"]).cast(MONEY38)
     return base.select(
@@ -188,6 +189,48 @@ LEFT JOIN estancias es ON pac.np = 1 AND es.id_paciente = pac.pid
 """
 
 
+def billing_statements(spark: SparkSession, source) -> DataFrame:
+    """Each person's monthly charges by source, with their total spend up to that month.
+
+    Sales count in the month of the sale, consultations in theirs and stays in
+    that of the discharge, over all of a person's patient records.  Charges
+    without a known person are left out; a missing part counts as 0.
+    """
+    t = as_tables(spark, source)
+
+    def monthly(rows: DataFrame, key: str, day: str, amount: Column, name: str) -> DataFrame:
+        return (rows.filter(F.col(key).isNotNull()).groupBy(key, F.trunc(day, "month").alias("mes"))
+                .agg(money_sum(amount).alias(name)))
+
+    days = stay_days(F.col("fechaingreso"), F.col("fechaegreso")).cast(DecimalType(10, 0))
+    visits = monthly(consultations(t, "id_paciente", "fecha", "precio"), "id_paciente", "fecha", F.col("precio"), "consultas").unionByName(
+        monthly(t.ingreso.filter("fechaegreso IS NOT NULL"), "id_paciente", "fechaegreso", F.col("preciopd") * days, "estancias"),
+        allowMissingColumns=True)
+    patients = t.paciente.select("id_paciente", "id_persona").dropna()
+    purchases = monthly(sales(t, "id_persona", "fecha", "costo"), "id_persona", "fecha", F.col("costo"), "compras")
+    parts = [F.coalesce(money_sum(c), F.lit(0)).cast(MONEY38).alias(c) for c in ("compras", "consultas", "estancias")]
+    months = (purchases.unionByName(visits.join(patients, "id_paciente").drop("id_paciente"), allowMissingColumns=True)
+              .groupBy("id_persona", "mes").agg(*parts)
+              .withColumn("total", (F.col("compras") + F.col("consultas") + F.col("estancias")).cast(MONEY38)))
+    # A person has at most one row per month.
+    so_far = Window.partitionBy("id_persona").orderBy("mes")
+    return months.withColumn("acumulado", F.sum("total").over(so_far).cast(MONEY38))
+
+
+BILLING_STATEMENTS_SQL = """
+WITH cargos AS (
+  SELECT id_persona, fecha AS dia, costo AS compras, 0 AS consultas, 0 AS estancias FROM (SELECT DISTINCT * FROM venta)
+  UNION ALL SELECT p.id_persona, c.fecha, 0, c.precio, 0 FROM (SELECT DISTINCT * FROM consulta) c JOIN paciente p USING (id_paciente)
+  UNION ALL SELECT p.id_persona, i.fechaegreso, 0, 0, i.preciopd * (i.fechaegreso - i.fechaingreso + 1)
+    FROM ingreso i JOIN paciente p USING (id_paciente) WHERE i.fechaegreso IS NOT NULL),
+meses AS (
+  SELECT id_persona, CAST(date_trunc('month', dia) AS DATE) AS mes, sum(compras) AS compras, sum(consultas) AS consultas,
+    sum(estancias) AS estancias, sum(compras) + sum(consultas) + sum(estancias) AS total
+  FROM cargos WHERE id_persona IS NOT NULL GROUP BY ALL)
+SELECT *, sum(total) OVER (PARTITION BY id_persona ORDER BY mes) AS acumulado FROM meses
+"""
+
+
 def patient_spend_breakdown(spark: SparkSession, source) -> DataFrame:
     """Per person and year: purchases, consultations and finished stays, missing parts as 0.
 

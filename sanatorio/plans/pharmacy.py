@@ -9,7 +9,7 @@ fixed-size catalogue through a broadcast join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -404,3 +404,50 @@ SELECT p.especialidad, CAST(p.anio AS INTEGER) AS anio, CAST(recetas AS BIGINT)
   CAST(coalesce(medicamentos, 0) AS BIGINT) AS medicamentos, lineas::DOUBLE / recetas AS lineas_por_receta
 FROM p LEFT JOIN m ON m.especialidad IS NOT DISTINCT FROM p.especialidad AND m.anio = p.anio
 """
+
+
+# --------------------------------------------------------------------------
+# Sale lines at the price in force
+
+
+def prices_by_month(prices: DataFrame, last_day: Column) -> DataFrame:
+    """The price list with one row per price and month in which it held: ``mes``, ``desde`` and ``hasta`` (exclusive).
+
+    Of several prices that start on one day, the one with the largest id holds.
+    """
+    starts = (prices.dropna(subset=["id_medicamento", "desde"]).groupBy("id_medicamento", "desde")
+              .agg(F.max(F.struct("id_precio", "precio")).alias("price")))
+    following = F.lead("desde").over(Window.partitionBy("id_medicamento").orderBy("desde"))
+    held = starts.withColumn("hasta", following)
+    until = F.least(F.coalesce(F.date_sub("hasta", 1), last_day), last_day)
+    months = F.sequence(F.trunc("desde", "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
+    return held.filter(F.col("desde") <= last_day).select("id_medicamento", "desde", "hasta", "price.*", F.explode(months).alias("mes"))
+
+
+def sale_lines_at_price(spark: SparkSession, source) -> DataFrame:
+    """Every sale line with the medicine's list price on the day of the sale, and its value at that price.
+
+    Lines meet prices by medicine and month, so the sales of a medicine that is
+    on many lines spread over as many keys as there are months.
+    """
+    t = as_tables(spark, source)
+    # Copies of a line name the same sale, so both tables are dealt by sale once.
+    lines = t.venta_medicamento.repartition("id_venta").dropDuplicates(["id_venta", "id_medicamento_venta"])
+    sold = lines.join(sales(t, "fecha"), "id_venta").withColumn("mes", F.trunc("fecha", "month"))
+    last_day = t.venta.agg(F.max("fecha")).first()[0]
+    prices = prices_by_month(t.precio_medicamento, F.lit(last_day).cast("date"))
+    holds = ((sold["id_medicamento"] == prices["id_medicamento"]) & (sold["mes"] == prices["mes"])
+             & (sold["fecha"] >= prices["desde"]) & (prices["hasta"].isNull() | (sold["fecha"] < prices["hasta"])))
+    return sold.join(prices, holds, "left").select(
+        "id_medicamento_venta", "id_venta", sold["id_medicamento"], "fecha", "cantidad", "id_precio", "precio",
+        (F.col("precio") * F.col("cantidad")).cast(MONEY38).alias("importe"))
+
+
+SALE_LINES_AT_PRICE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM venta_medicamento), v AS (SELECT DISTINCT id_venta, fecha FROM venta),
+p AS (SELECT id_medicamento, desde, max(id_precio) AS id_precio FROM precio_medicamento GROUP BY ALL)
+SELECT l.id_medicamento_venta, l.id_venta, l.id_medicamento, v.fecha, l.cantidad, q.id_precio, q.precio, q.precio * l.cantidad AS importe
+FROM l JOIN v USING (id_venta)
+ASOF LEFT JOIN p ON p.id_medicamento = l.id_medicamento AND p.desde <= v.fecha
+LEFT JOIN precio_medicamento q ON q.id_precio = p.id_precio
+"""

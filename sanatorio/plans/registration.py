@@ -333,6 +333,15 @@ def validate_new_rows(t: Tables, rows: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def write_new_rows(t: Tables, rows: dict[str, DataFrame], output: str) -> None:
+    """Write the new rows of each table to ``<output>/<table>``, parents first, once all of them are found valid."""
+    bad = validate_new_rows(t, rows).limit(20).collect()
+    if bad:
+        raise ValueError(f"new rows break keys or references: {bad}")
+    for table in ["municipio", "direccion", "persona", "paciente"]:
+        rows[table].write.mode("overwrite").parquet(os.path.join(output, table))
+
+
 def register_batch(spark: SparkSession, source, requests: DataFrame | None = None,
                    output: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Register a batch of requests; write new rows parents first under ``output``.
@@ -348,11 +357,7 @@ def register_batch(spark: SparkSession, source, requests: DataFrame | None = Non
     rows = new_rows(resolved)
     result = outcomes(resolved)
     if output is not None:
-        bad = validate_new_rows(t, rows).limit(20).collect()
-        if bad:
-            raise ValueError(f"new rows break keys or references: {bad}")
-        for table in ["municipio", "direccion", "persona", "paciente"]:
-            rows[table].write.mode("overwrite").parquet(os.path.join(output, table))
+        write_new_rows(t, rows, output)
         result.write.mode("overwrite").parquet(os.path.join(output, "resultado"))
     return result, rows
 

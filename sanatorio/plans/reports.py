@@ -97,8 +97,8 @@ def consultation_medications(spark: SparkSession, source, first_year: int = 2000
     receta = t.receta.select("id_receta", "id_consulta").filter(F.col("id_consulta").isNotNull())
     lines = t.receta_medicamento.select("id_receta", "id_medicamento")
     meds = catalog_list(t.catalogo, "medicamento", "clave", "etiqueta")
-    return (cons.join(receta, "id_consulta", "left")
-            .join(lines, "id_receta", "left")
+    # Prescriptions meet their lines first, as every one has a key; many consultations have no prescription.
+    return (cons.join(receta.join(lines, "id_receta", "left"), "id_consulta", "left")
             .join(meds, F.col("id_medicamento") == F.col("clave"), "left")
             .select("id_consulta", "fecha",
                     F.coalesce(F.col("etiqueta"), F.lit("No aplica")).alias("medicamento")))
