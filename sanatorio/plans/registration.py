@@ -13,10 +13,11 @@ as registering them one at a time in ``request_id`` order:
 2. Each request is decided from those stored matches plus what *earlier*
    requests create: per lookup key only the two earliest creating requests
    matter (no creator, one, or an ambiguous two).
-3. Decisions are recomputed from the creators of the previous round until
-   no decision changes.  A request depends only on earlier requests, so the
-   fixed point is unique and equals the sequential result; the number of
-   rounds grows with the longest chain of dependent requests.
+3. Where a decision changes, the later requests that ask for the same keys are
+   decided again, until no decision changes.  A request depends only on
+   earlier requests, so the fixed point is unique and equals the sequential
+   result; the number of rounds grows with the longest chain of dependent
+   requests, and each takes only those still affected.
 4. New ids are dense from each table's maximum plus one, in request order,
    and foreign keys of new rows point at stored rows, rows created by an
    earlier request, or the request's own new parent rows.
@@ -36,12 +37,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanatorio.functions.columns import fitted
 from sanatorio.operators.keys import dense_positions, running_sums
-from sanatorio.session import materialise
+from sanatorio.session import scratch_path, stored
 from sanatorio.sources.tables import Tables, as_tables
 
 STATUS = {
@@ -128,8 +129,8 @@ def enrich_requests(t: Tables, requests: DataFrame) -> DataFrame:
         _too_wide(F.col("municipio"), MUNICIPALITY_WIDTH).alias("tl_mun"))
 
 
-def decide(e: DataFrame) -> DataFrame:
-    """Step and error of each request from stored (s_*) and created (c_*) match counts."""
+def decision() -> tuple[Column, Column]:
+    """Step and error of a request, from stored (s_*) and created (c_*) match counts."""
     curp_hit = F.col("curp").isNotNull() & ((F.col("s_curp_n") + F.col("c_curp")) > 0)
     n_per = F.col("s_per_n") + F.col("c_per")
     n_mun = F.col("s_mun_n") + F.col("c_mun")
@@ -157,7 +158,7 @@ def decide(e: DataFrame) -> DataFrame:
     # A new address needs a postcode.
     missing = step.isin(*CREATES["dir"]) & F.col("cpostal").isNull()
     error = F.when(step == 0, amb).when(too_long, F.lit("too_long")).when(missing, F.lit("missing"))
-    return e.withColumn("paso", step).withColumn("error", error)
+    return step.alias("paso"), error.alias("error")
 
 
 # What each successful step creates.
@@ -173,66 +174,69 @@ def _creates(kind: str) -> Column:
     return F.col("error").isNull() & F.col("paso").isin(*CREATES[kind])
 
 
-def _earliest_two(decided: DataFrame, kind: str) -> DataFrame:
-    """Per creator key: the smallest and second smallest creating request_id."""
-    keys = CREATOR_KEYS[kind]
-    creators = decided.filter(_creates(kind)).select(*keys, "request_id").dropna()
-    first = creators.groupBy(*keys).agg(F.min("request_id").alias("_f1"))
-    second = (creators.join(first, keys).filter(F.col("request_id") > F.col("_f1"))
-              .groupBy(*keys).agg(F.min("request_id").alias("_f2")))
-    return first.join(second, keys, "left").select(
-        *[F.col(k).alias(f"_{kind}_{i}") for i, k in enumerate(keys)],
-        F.col("_f1").alias(f"f_{kind}"), F.col("_f2").alias(f"_f2_{kind}"))
+def _keyed(requests: DataFrame, keys: dict[str, list[str]]) -> DataFrame:
+    """(request_id, kind, key) for each kind of which a request has the whole key."""
+    parts = [F.struct(F.lit(kind).alias("kind"), F.array(*[F.col(c).cast("string") for c in names]).alias("key"))
+             for kind, names in keys.items()]
+    return (requests.select("request_id", F.explode(F.array(*parts)).alias("k")).select("request_id", "k.*")
+            .filter(F.forall("key", lambda part: part.isNotNull())))
 
 
-def with_created(enriched: DataFrame, decided: DataFrame | None) -> DataFrame:
-    """Attach to each request what earlier requests create under ``decided``.
+def _met(asked: DataFrame, created: DataFrame) -> DataFrame:
+    """What earlier requests create under the keys that requests ask for, one row per request that finds any.
 
-    For each kind, ``c_<kind>`` is the number (0, 1 or 2+) of creating
-    requests with a smaller request_id and an equal key, and ``f_<kind>``
-    the earliest of them.
+    Per kind, the number of creating requests with a smaller request_id (1, or
+    2 for several) and the earliest of them.  Only the two earliest creators
+    of a key matter, so a key that many requests create stays small.
     """
-    e = enriched
-    for kind in CREATES:
-        if decided is None:
-            e = e.withColumn(COUNT_COL[kind], F.lit(0).cast("bigint")).withColumn(
-                f"f_{kind}", F.lit(None).cast("bigint"))
-            continue
-        summary = _earliest_two(decided, kind)
-        cond = None
-        for i, k in enumerate(PROBE_KEYS[kind]):
-            c = F.col(k) == F.col(f"_{kind}_{i}")
-            cond = c if cond is None else cond & c
-        e = e.join(summary, cond, "left")
-        rid = F.col("request_id")
-        f1_before = F.col(f"f_{kind}") < rid
-        f2_before = F.col(f"_f2_{kind}") < rid
-        e = (e.withColumn(COUNT_COL[kind], (F.when(f1_before, 1).otherwise(0)
-                                            + F.when(f2_before, 1).otherwise(0)).cast("bigint"))
-             .withColumn(f"f_{kind}", F.when(f1_before, F.col(f"f_{kind}")))
-             .drop(*[f"_{kind}_{i}" for i in range(len(PROBE_KEYS[kind]))], f"_f2_{kind}"))
-    return e
+    by_age = Window.partitionBy("kind", "key").orderBy("request_id")
+    two = (created.withColumn("_place", F.row_number().over(by_age)).filter("_place <= 2").groupBy("kind", "key")
+           .agg(F.min("request_id").alias("_first"), F.max("request_id").alias("_second")))
+    found = asked.join(two, ["kind", "key"]).filter("_first < request_id")
+    several = (F.col("_second") > F.col("_first")) & (F.col("_second") < F.col("request_id"))
+    return found.groupBy("request_id").agg(*[column for kind in CREATES for column in (
+        F.max(F.when(F.col("kind") == kind, F.when(several, 2).otherwise(1))).alias(COUNT_COL[kind]),
+        F.min(F.when(F.col("kind") == kind, F.col("_first"))).alias(f"f_{kind}"))])
 
 
 def classify_batch(t: Tables, requests: DataFrame) -> DataFrame:
     """Decide every request as sequential calls in request_id order would.
 
-    Returns the enriched requests with ``paso``, ``error`` and the in-batch
-    creator columns of the converged round, checkpointed.  Each round settles
-    at least the earliest request still open, so the rounds end by themselves.
+    Returns the enriched requests with ``paso``, ``error`` and what earlier
+    requests created for them.  At first each is decided as if it were alone.
+    Then, in rounds, only those are decided again that ask for a key which an
+    earlier request with a changed decision may create.  Each round settles at
+    least the earliest request still open, so the rounds end by themselves.
     """
-    enriched = enrich_requests(t, requests).transform(materialise)
-    decided = decide(with_created(enriched, None)).transform(materialise)
-    while True:
-        narrow = decided.select("request_id", "paso", "error", *{k for ks in CREATOR_KEYS.values() for k in ks})
-        nxt = decide(with_created(enriched, narrow)).transform(materialise)
-        changed = (nxt.alias("n").join(decided.alias("o"), "request_id")
-                   .filter(~(F.col("n.paso") == F.col("o.paso"))
-                           | ~F.col("n.error").eqNullSafe(F.col("o.error")))
-                   .limit(1).count())
-        decided = nxt
-        if changed == 0:
-            return decided
+    enriched = stored(enrich_requests(t, requests), "requests")
+    creators = _keyed(enriched, CREATOR_KEYS)
+    earliest = creators.groupBy("kind", "key").agg(F.min("request_id").alias("_first"))
+    # Only these can ever find a row that the batch creates.
+    asked = stored(_keyed(enriched, PROBE_KEYS).join(earliest, ["kind", "key"]).filter("_first < request_id").drop("_first"), "asked")
+    creators = stored(creators.join(asked.select("kind", "key").distinct(), ["kind", "key"]), "creators")
+
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in COUNT_COL.values()]
+    found_columns = [*COUNT_COL.values(), *[f"f_{kind}" for kind in CREATES]]
+    judged = ["request_id", *decision(), *found_columns]
+    own = enriched.columns
+
+    alone = enriched.withColumns({c: F.lit(None if c.startswith("f_") else 0).cast("bigint") for c in found_columns})
+    creates = F.array(*[F.when(_creates(kind), kind) for kind in CREATES])
+    decided = stored(alone.select(judged).withColumn("changed", F.exists(creates, lambda k: k.isNotNull())), "decided")
+    while decided.filter("changed").limit(1).count():
+        moved = (creators.join(decided.filter("changed").select("request_id"), "request_id").groupBy("kind", "key")
+                 .agg(F.min("request_id").alias("_since")))
+        again = asked.join(moved, ["kind", "key"]).filter("_since < request_id").select("request_id").distinct()
+        created = creators.join(decided.select("request_id", creates.alias("_kinds")), "request_id").filter(
+            F.array_contains(F.array_compact("_kinds"), F.col("kind")))
+        found = _met(asked.join(again, "request_id"), created)
+        before = decided.select("request_id", F.struct("paso", "error").alias("_before"))
+        new = (enriched.join(again, "request_id").join(found, "request_id", "left")
+               .select(*own, *counts, *[f"f_{kind}" for kind in CREATES]).select(judged).join(before, "request_id")
+               .withColumn("changed", F.struct("paso", "error") != F.col("_before")).drop("_before"))
+        kept = decided.join(again, "request_id", "left_anti").withColumn("changed", F.lit(False))
+        decided = stored(kept.unionByName(new), "decided")
+    return enriched.join(decided.drop("changed"), "request_id")
 
 
 def resolve(t: Tables, decided: DataFrame) -> DataFrame:
@@ -353,7 +357,7 @@ def register_batch(spark: SparkSession, source, requests: DataFrame | None = Non
     """
     t = as_tables(spark, source)
     reqs = requests if requests is not None else t.solicitud_paciente
-    resolved = resolve(t, classify_batch(t, reqs)).transform(materialise)
+    resolved = stored(resolve(t, classify_batch(t, reqs)), "resolved")
     rows = new_rows(resolved)
     result = outcomes(resolved)
     if output is not None:
@@ -368,8 +372,6 @@ def register_patients(spark: SparkSession, source, output: str | None = None) ->
     Without ``output`` the rows go to a new folder under the shared
     checkpoint folder.
     """
-    from sanatorio.session import scratch_path
-
     out = output or scratch_path(spark, "registro")
     register_batch(spark, source, output=out)
     return spark.read.parquet(os.path.join(out, "resultado"))
@@ -391,8 +393,8 @@ def registration_new_rows(spark: SparkSession, source) -> DataFrame:
 def register_classify(spark: SparkSession, source) -> DataFrame:
     """Step each request reaches against the stored tables alone, with the deciding match count."""
     t = as_tables(spark, source)
-    d = decide(with_created(enrich_requests(t, t.solicitud_paciente), None))
-    # Without in-batch effects an ambiguous lookup still names the step it decides.
+    d = enrich_requests(t, t.solicitud_paciente)
+    # An ambiguous lookup still names the step it decides.
     curp_hit = F.col("curp").isNotNull() & (F.col("s_curp_n") > 0)
     paso = (F.when(curp_hit, 1).when(F.col("blood_n") == 0, 2).when(F.col("s_per_n") >= 1, 3)
             .when(F.col("gen_n") == 0, 4)

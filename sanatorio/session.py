@@ -76,3 +76,15 @@ def materialise(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` once to a new folder below the shared checkpoint folder and read it back.
+
+    Like ``materialise`` this cuts the lineage and survives lost executors.
+    In addition the size is known to later joins, which broadcast a small
+    result instead of shuffling both sides.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
