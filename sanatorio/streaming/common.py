@@ -8,8 +8,8 @@ declared schema, and keeps exactly-once results across restarts this way:
 * each micro-batch writes its output to ``<table>/lote=<batchId>`` in
   overwrite mode, so a batch replayed after a failure replaces its own
   earlier output instead of adding to it;
-* aggregates are written per batch as partial results and folded when read
-  (:func:`read_parts`), so no job rewrites its whole output table per batch.
+* tables with keys and running totals are kept in buckets, of which a batch
+  rewrites only those it touches (:mod:`sanatorio.streaming.upserts`).
 """
 
 from __future__ import annotations
@@ -55,11 +55,15 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(base, batch_id))
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_batches(spark: SparkSession, base: str, schema: str | None = None,
                  before: int | None = None) -> DataFrame:
     """All rows written by micro-batches (optionally only those before batch ``before``)."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(base)
-    if schema is not None and not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if schema is not None and not folder_exists(spark, base):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(base)
     if before is not None:
