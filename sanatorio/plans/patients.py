@@ -337,48 +337,56 @@ PATIENT_LATEST_ADMISSION_ALL_SQL = LATEST_LOCATED_SQL
 PATTERN_COLS = ["p_nombre", "p_paterno", "p_materno"]
 
 
-def _is_literal(pattern: Column) -> Column:
-    """True when a LIKE pattern holds no wildcard or escape, so it matches by equality."""
-    return ~pattern.rlike(r"[%_\\]")
+GRAM = 3
+# SQL of the text by which a LIKE pattern is looked up: the start of its longest piece without wildcards and escapes.
+PIECE_SQL = ("substring(array_max(transform(split({0}, '[%_]|\\\\\\\\.'), x -> struct(char_length(x) AS n, x AS piece))).piece, 1, "
+             f"{GRAM})")
 
 
-def match_patterns(requests: DataFrame, persona: DataFrame, max_scan_requests: int = 10000) -> DataFrame:
-    """Persons matched by each request's three case-sensitive LIKE patterns.
+def name_index(people: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a name column under every text of up to three characters that it holds, the empty one too."""
+    def pieces(size: int) -> Column:
+        return F.transform(starts, lambda i: F.substring(F.col(column), i, F.lit(size)))
 
-    Every pattern that holds no wildcard is turned into an equality, so each
-    request joins on its literal components (a hash join); only the other
-    components are tested with LIKE on the joined rows.  Requests whose three
-    patterns all hold wildcards have no join key; they are matched by a
-    broadcast nested-loop join, which is allowed only when there are at most
-    ``max_scan_requests`` such requests.
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(column), F.lit(1)))
+    grams = [pieces(size) for size in range(GRAM + 1)]
+    return people.select(column).dropna().distinct().select(F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"), column)
+
+
+def match_patterns(requests: DataFrame, persona: DataFrame) -> DataFrame:
+    """Number and smallest id of the persons that match each request's three case-sensitive LIKE patterns.
+
+    Names without wildcards are compared by equality, and a lone ``%`` only
+    asks for a name.  Where no other pattern is left, persons are counted
+    per name before they meet the requests.  Requests with wildcards in all
+    names find candidates in an index of one name's short pieces.
+    Requests that match nobody give no row.
     """
-    flags = [_is_literal(F.col(p)) for p in PATTERN_COLS]
-    shape = reduce(lambda a, b: a * 2 + b, [f.cast("int") for f in flags])
-    reqs = requests.withColumn("_shape", shape)
-    shapes = [r[0] for r in reqs.select("_shape").distinct().collect()]  # at most 8 values
-    like = {n: F.expr(f"{n} LIKE {p}") for n, p in zip(NAME_COLS, PATTERN_COLS)}
-    people = persona.select("id_persona", *NAME_COLS)
-    parts = []
-    for s in shapes:
-        lit = [bool(s >> (2 - i) & 1) for i in range(3)]
-        sub = reqs.filter(F.col("_shape") == s)
-        keys = [(n, p) for (n, p), is_lit in zip(zip(NAME_COLS, PATTERN_COLS), lit) if is_lit]
-        rest = [like[n] for n, is_lit in zip(NAME_COLS, lit) if not is_lit]
-        if keys:
-            cond = reduce(lambda a, b: a & b, [F.col(p) == F.col(n) for n, p in keys])
-            joined = sub.join(people, cond)
+    people = persona.select("id_persona", *NAME_COLS).dropna()
+    kinds = F.concat(*[F.when(F.col(p).rlike("^%+$"), "a").when(F.col(p).rlike(r"[%_\\]"), "w").otherwise("l") for p in PATTERN_COLS])
+    reqs = requests.select(*PATTERN_COLS).dropna().distinct().withColumn("_kinds", kinds)
+    found = []
+    for row in reqs.select("_kinds").distinct().collect():  # at most 27 values
+        asked = reqs.filter(F.col("_kinds") == row["_kinds"]).drop("_kinds")
+        same = [(n, p) for n, p, kind in zip(NAME_COLS, PATTERN_COLS, row["_kinds"]) if kind == "l"]
+        like = [F.expr(f"{n} LIKE {p}") for n, p, kind in zip(NAME_COLS, PATTERN_COLS, row["_kinds"]) if kind == "w"]
+        totals = [F.count("*").alias("_n"), F.min("id_persona").alias("_pid")]
+        equal = reduce(lambda a, b: a & b, [F.col(n) == F.col(p) for n, p in same], F.lit(True))
+        if not like and same:
+            found.append(asked.join(people.groupBy([n for n, _ in same]).agg(*totals), equal).select(*PATTERN_COLS, "_n", "_pid"))
+        elif not like:
+            # All ask for everybody, so one row of totals answers them.
+            found.append(asked.crossJoin(F.broadcast(people.agg(*totals))).filter("_n > 0"))
         else:
-            n_scan = sub.count()
-            if n_scan > max_scan_requests:
-                raise ValueError(f"{n_scan} requests use wildcards in every name; "
-                                 f"at most {max_scan_requests} can be matched by a scan")
-            joined = F.broadcast(sub).join(people, F.lit(True))
-        if rest:
-            joined = joined.filter(reduce(lambda a, b: a & b, rest))
-        parts.append(joined.drop("_shape"))
-    if not parts:
-        return requests.join(people, F.lit(False)).drop("_shape")
-    return reduce(DataFrame.unionByName, parts)
+            if same:
+                pairs = asked.join(people, equal)
+            else:
+                name, pattern = next((n, p) for n, p, kind in zip(NAME_COLS[::-1], PATTERN_COLS[::-1], row["_kinds"][::-1]) if kind == "w")
+                pairs = (asked.withColumn("gram", F.expr(PIECE_SQL.format(pattern))).join(name_index(people, name), "gram")
+                         .filter(f"{name} LIKE {pattern}").join(people, name))
+            found.append(pairs.filter(reduce(lambda a, b: a & b, like)).groupBy(PATTERN_COLS).agg(*totals))
+    empty = reqs.select(*PATTERN_COLS, F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_pid")).limit(0)
+    return reduce(DataFrame.unionByName, found, empty)
 
 
 def latest_admission_by_patterns(t: Tables, requests: DataFrame) -> DataFrame:
@@ -387,9 +395,7 @@ def latest_admission_by_patterns(t: Tables, requests: DataFrame) -> DataFrame:
     A request matching several persons, or a person with several patient
     rows, gives one row with ``error = 'ambiguous'``; no match gives no rows.
     """
-    matches = match_patterns(requests, t.persona)
-    per_req = matches.groupBy(*PATTERN_COLS).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("id_persona").alias("_pid"))
+    per_req = match_patterns(requests, t.persona)
     pac = t.paciente.groupBy("id_persona").agg(F.count(F.lit(1)).alias("_np"),
                                                F.min("id_paciente").alias("_pac"))
     resolved = per_req.join(pac, F.col("_pid") == F.col("id_persona"), "left")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanatorio.plans.patients import NAME_COLS, located_latest_admissions, person_spend
+from sanatorio.plans.patients import NAME_COLS, PIECE_SQL, located_latest_admissions, name_index, person_spend
 from sanatorio.sources.tables import Tables, as_tables
 
 SPEND_FUNCTION = "gasto_paciente"
@@ -89,6 +89,8 @@ def register_latest_admission_function(spark: SparkSession, t: Tables, name: str
     """
     people = f"{name}_personas"
     located = f"{name}_ubicaciones"
+    surnames = f"{name}_apellidos"
+    name_index(t.persona, "paterno").createOrReplaceTempView(surnames)
     pac = t.paciente.groupBy("id_persona").agg(F.count(F.lit(1)).alias("n_pac"),
                                                F.min("id_paciente").alias("id_paciente"))
     (t.persona.select("id_persona", *NAME_COLS).join(pac, "id_persona", "left")
@@ -109,8 +111,8 @@ WITH m AS (
   WHERE NOT (ppaterno RLIKE {_WILD}) AND (pnombre RLIKE {_WILD} OR pmaterno RLIKE {_WILD})
     AND paterno = ppaterno AND nombre LIKE pnombre AND materno LIKE pmaterno
   UNION ALL
-  SELECT id_persona, n_pac, id_paciente FROM {people}
-  WHERE ppaterno RLIKE {_WILD}
+  SELECT id_persona, n_pac, id_paciente FROM {people} JOIN {surnames} USING (paterno)
+  WHERE ppaterno RLIKE {_WILD} AND gram = {PIECE_SQL.format("ppaterno")}
     AND nombre LIKE pnombre AND paterno LIKE ppaterno AND materno LIKE pmaterno),
 one AS (SELECT count(*) AS n, max(n_pac) AS n_pac, min(id_paciente) AS id_paciente FROM m)
 SELECT l.id_ingreso, l.nombre, l.paterno, l.materno, l.habitacion, l.numcama, l.npiso, l.fechaingreso
