@@ -4,27 +4,39 @@ from __future__ import annotations
 
 import os
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanatorio.functions.columns import valid_time
+from sanatorio.session import materialise, scratch_path
 from sanatorio.sources.tables import as_tables
-from sanatorio.session import materialise
 
 SALE_RULES = ["pk", "fk_persona", "fk_personal", "fk_receta", "not_null", "hora"]
 
 
+def near_keys(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Stored keys between the smallest and the largest new one.
+
+    The range reaches the scan, which skips files and row groups whose own
+    minima and maxima lie outside.  Keys given in order leave little to read.
+    """
+    low, high = new.agg(F.min(key), F.max(key)).first()
+    return stored.select(key).filter(F.col(key).between(low, high))
+
+
+def known_keys(new: DataFrame, key: str, stored: DataFrame, flag: str) -> DataFrame:
+    """The distinct keys of ``new`` that ``stored`` has, marked by ``flag``; only the few new keys need to travel."""
+    return new.select(key).dropna().distinct().join(stored, key).distinct().withColumn(flag, F.lit(1))
+
+
 def sale_batch_violations(t, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """(regla, violaciones) for each rule on the batch rows; 0 when a rule holds."""
     in_batch = batch.groupBy("id_venta").agg(F.count(F.lit(1)).alias("_k"))
-    stored_ids = stored.select("id_venta").filter(F.col("id_venta").isNotNull()).distinct().withColumn("_s", F.lit(1))
-    b = batch.join(in_batch, "id_venta", "left").join(stored_ids, "id_venta", "left")
-    parents = {"fk_persona": ("id_persona", t.persona.select("id_persona")),
-               "fk_personal": ("id_personal", t.personal.select("id_personal")),
-               "fk_receta": ("id_receta", t.receta.select("id_receta"))}
+    b = batch.join(in_batch, "id_venta", "left").join(
+        known_keys(batch, "id_venta", near_keys(stored, batch, "id_venta"), "_s"), "id_venta", "left")
+    parents = {"fk_persona": ("id_persona", t.persona), "fk_personal": ("id_personal", t.personal), "fk_receta": ("id_receta", t.receta)}
     for rule, (col, parent) in parents.items():
-        b = b.join(parent.distinct().withColumn(f"_{rule}", F.lit(1)), col, "left")
+        b = b.join(known_keys(batch, col, near_keys(parent, batch, col), f"_{rule}"), col, "left")
     counts = b.agg(
         F.count_if(F.col("id_venta").isNull() | F.col("_s").isNotNull() | (F.col("_k") > 1)).alias("pk"),
         *[F.count_if(F.col(col).isNotNull() & F.col(f"_{rule}").isNull()).alias(rule)
@@ -39,25 +51,21 @@ def append_validated_sales(spark: SparkSession, source, output: str | None = Non
     """Validate the last captured day's sales and append them only when every rule passes.
 
     The batch is the sales whose ``capturado`` falls on the latest capture
-    day; the stored sales are all others.  The stored rows are written to
-    ``<output>/venta``; the batch is appended there only with no violation.
+    day; the stored sales are all others.  A batch without violation becomes
+    new files under ``<output>/venta/dia=<day>``, which a rerun replaces.  Stored files are
+    neither changed nor copied, and only those that may hold a new key are read for it.
     Without ``output`` a new folder under the shared checkpoint folder is used.
     """
-    from sanatorio.session import scratch_path
-
     t = as_tables(spark, source)
-    venta = t.venta
-    last_day = venta.agg(F.max(F.to_date("capturado")).alias("_day"))
-    tagged = venta.crossJoin(F.broadcast(last_day)).withColumn(
-        "_batch", F.to_date("capturado") == F.col("_day"))
-    batch = tagged.filter(F.col("_batch")).drop("_batch", "_day")
-    stored = tagged.filter(~F.col("_batch") | F.col("_batch").isNull()).drop("_batch", "_day")
+    # One value, so that the filters below are constants that reach the scan.
+    last_day = t.venta.agg(F.to_date(F.max("capturado"))).first()[0]
+    start = F.lit(last_day).cast("timestamp_ntz")
+    batch = materialise(t.venta.filter(F.col("capturado") >= start))
+    stored = t.venta.filter((F.col("capturado") < start) | F.col("capturado").isNull())
     result = sale_batch_violations(t, batch, stored).transform(materialise)
     ok = result.agg(F.sum("violaciones").alias("v")).first()["v"] == 0
-    out = os.path.join(output or scratch_path(spark, "ventas"), "venta")
-    stored.write.mode("overwrite").parquet(out)
     if ok:
-        batch.write.mode("append").parquet(out)
+        batch.write.mode("overwrite").parquet(os.path.join(output or scratch_path(spark, "ventas"), "venta", f"dia={last_day}"))
     return result.select("regla", F.col("violaciones").cast("bigint"), F.lit(ok).alias("anexado"))
 
 

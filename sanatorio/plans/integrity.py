@@ -478,7 +478,9 @@ def new_row_violations(spark: SparkSession, source, table: str, new_rows: DataFr
     """
     t = as_tables(spark, source)
     key_cols = list(PRIMARY_KEYS[table])
-    stored_keys = t[table].select(*key_cols).dropna().distinct().withColumn("_stored", F.lit(True))
+    # Inner joins with the new keys, so that stored keys are filtered where they lie.
+    stored_keys = (new_rows.select(*key_cols).dropna().distinct().join(t[table].select(*key_cols), key_cols)
+                   .distinct().withColumn("_stored", F.lit(True)))
     repeats = new_rows.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_k"))
     keyed = new_rows.join(repeats, key_cols, "left").join(stored_keys, key_cols, "left")
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
@@ -524,12 +526,13 @@ def new_row_violations(spark: SparkSession, source, table: str, new_rows: DataFr
 def append_validated(spark: SparkSession, source, table: str, new_rows: DataFrame, output: str) -> DataFrame:
     """Append ``new_rows`` to ``table`` only when they break no rule; write the result to ``output``.
 
-    ``output`` receives the stored rows plus, when valid, the new rows (a
-    rerun overwrites it).  Returns the per-rule counts with ``anexado``.
+    ``output`` receives the new rows alone, as files to read beside the stored
+    ones, which are neither changed nor copied; a rerun replaces them.
+    Returns the per-rule counts with ``anexado``.
     """
     t = as_tables(spark, source)
     result = new_row_violations(spark, t, table, new_rows).transform(materialise)
     ok = result.agg(F.sum("violaciones").alias("v")).first()["v"] == 0
-    combined = t[table].unionByName(new_rows.select(*t[table].columns)) if ok else t[table]
-    combined.write.mode("overwrite").parquet(output)
+    if ok:
+        new_rows.select(*t[table].columns).write.mode("overwrite").parquet(output)
     return result.withColumn("anexado", F.lit(ok))

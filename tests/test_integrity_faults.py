@@ -94,9 +94,9 @@ def test_append_validated_accepts_clean_rows_and_rejects_faulty_ones(spark, data
     ok = {r.regla: (r.violaciones, r.anexado) for r in integrity.append_validated(
         spark, t, "persona", clean, str(tmp_path / "ok")).collect()}
     assert all(v == 0 and a for v, a in ok.values())
-    assert spark.read.parquet(str(tmp_path / "ok")).count() == t.persona.count() + 1
+    assert [r.id_persona for r in spark.read.parquet(str(tmp_path / "ok")).collect()] == [top + 1]
     faulty = clean.unionByName(clean.withColumn("paterno", F.lit(None).cast("string")))
     bad = {r.regla: (r.violaciones, r.anexado) for r in integrity.append_validated(
         spark, t, "persona", faulty, str(tmp_path / "bad")).collect()}
     assert bad["persona.id_persona"][0] == 2 and bad["persona.paterno"][0] == 1 and not bad["persona.paterno"][1]
-    assert spark.read.parquet(str(tmp_path / "bad")).count() == t.persona.count()
+    assert not (tmp_path / "bad").exists()

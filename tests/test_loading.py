@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -48,9 +49,21 @@ def test_faulty_batch_is_not_appended(spark, tmp_path, small_db):
     out = str(tmp_path / "ventas")
     rows = {r.regla: (r.violaciones, r.anexado) for r in append_validated_sales(spark, faulty, out).collect()}
     assert rows["pk"][0] >= 1 and rows["hora"][0] >= 1 and not rows["pk"][1]
-    written = spark.read.parquet(os.path.join(out, "venta"))
-    batch_day = F.to_date(F.col("capturado")) == F.to_date(F.lit(last))
-    assert written.filter(batch_day).count() == 0
+    assert not os.path.exists(out)
+
+
+def test_clean_batch_becomes_new_files(spark, tmp_path, small_db):
+    t = Tables(spark, small_db)
+    top, last = t.venta.agg(F.max("id_venta"), F.max("capturado")).first()
+    # Made-up sales of a later day, with new ids.
+    new = t.venta.filter("fecha IS NOT NULL AND id_persona IS NULL AND id_receta IS NULL").limit(3).withColumns({
+        "id_venta": F.monotonically_increasing_id() + top + 1, "capturado": F.lit(last + dt.timedelta(2)), "hora": F.lit("10:00:00"),
+        "id_personal": F.lit(None).cast("bigint")})
+    new = spark.createDataFrame(new.collect(), t.venta.schema)
+    out = str(tmp_path / "ventas")
+    for _ in range(2):
+        assert all(r.anexado for r in append_validated_sales(spark, t.with_tables(venta=t.venta.unionByName(new)), out).collect())
+    assert sorted(r.id_venta for r in spark.read.parquet(os.path.join(out, "venta")).collect()) == sorted(r.id_venta for r in new.collect())
 
 
 def test_column_missing_from_one_file_is_found(spark, tmp_path, small_db):
