@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -24,8 +26,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]++(?:\.[0-9]++\.[0-9]++\.[0-9]++)?+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# What may be an identifier in another form: grouped digits, or an address without a full domain.
+# What may be an identifier in another form: grouped digits, an IP address with masked dots or of version 6, or an
+# e-mail address without a full domain.
 _NUMBER = re.compile(r"(?<![\w@.+-])\(?[0-9](?:[ ()./-]{0,2}[0-9])++(?![\w@])")
+_ADDRESS = re.compile(r"(?<![\w:.])(?:[0-9]{1,3}(?: ?[\[(](?:\.| ?dot ?)[\])] ?[0-9]{1,3}){3}|[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{0,4}){3,7})(?![\w:])")
 _MAILBOX = re.compile(r"(?:@|\s?[\[(] ?at ?[\])]\s?)")
 _WORD = re.compile(r"\w+")
 _HINTS = byte_class(b"0123456789@[(")
@@ -67,12 +71,17 @@ def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
 
 def _candidates(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, list[int], int]]:
     """(start, kinds it may be of, end) of strings outside the known spans that look like identifiers."""
-    free = lambda a, z: all(z <= start or a >= end for start, _, end in base)
+    starts, reach = [s for s, _, _ in base], [0, *itertools.accumulate((e for _, _, e in base), max)]
+    # All known spans that start before z end by a.
+    free = lambda a, z: reach[bisect.bisect_left(starts, z)] <= a
     for m in _NUMBER.finditer(text):
         n = len(_digits(m[0]))
         kinds = [2] * (12 <= n <= 19) + [3] * (7 <= n <= 15)
         if kinds and free(*m.span()):
             yield m.start(), kinds, m.end()
+    for m in _ADDRESS.finditer(text):
+        if free(*m.span()):
+            yield m.start(), [1], m.end()
     for m in _MAILBOX.finditer(text):
         left = re.search(r"[\w.%+-]{1,64}\Z", text[max(0, m.start() - 64):m.start()])
         right = re.compile(r"[\w-]+(?:(?:\.|\s?[\[(] ?dot ?[\])]\s?)[\w-]+)*").match(text, m.end())
@@ -112,16 +121,17 @@ def _bootstrap(seen: DataFrame, rounds: int, min_seeds: int, min_confidence: flo
     """Contexts that reliably surround identifiers of a kind.
 
     A context's confidence is the mean score of the different values seen in
-    it, with one more that scores nothing; a value's score is the confidence
-    of its best context, and that of a seed is one.
+    it, with half a one more that scores nothing.  A value's score is the
+    confidence of its best context, and that of a seed is one.  Values that
+    score well support further contexts like seeds.
     """
     edges = seen.select(F.col("span.kind").alias("kind"), "value", "seed", F.explode("contexts").alias("context"))
     edges = stored(edges.groupBy("kind", "value", "context").agg(F.max("seed").alias("seed")), "contexts")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for turn in range(rounds):
         patterns = scored.groupBy("kind", "context").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        patterns = stored(patterns.filter((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence / 2)), "patterns")
+            (F.sum("score") / (F.count("*") + 0.5)).alias("confidence"), F.count_if(F.col("score") >= min_confidence).alias("support"))
+        patterns = stored(patterns.filter((F.col("support") >= min_seeds) & (F.col("confidence") >= min_confidence / 2)), "patterns")
         if turn < rounds - 1:
             values = (edges.join(patterns, ["kind", "context"]).groupBy("kind", "value")
                       .agg(F.max("confidence").alias("best")))
@@ -135,10 +145,13 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = M
     """Spans of e-mail addresses, IP addresses, card numbers and phone numbers in whole texts.
 
     Identifiers that fixed rules find are the seeds.  Contexts that hold at
-    least ``min_seeds`` different seeds of a kind and hardly anything else
-    then tell identifiers in other forms.  ``base`` has the seeds' spans and
+    least ``min_seeds`` different ones of a kind and hardly anything else
+    then tell identifiers in other forms, which in turn support further
+    contexts, up to ``rounds`` times.  ``base`` has the seeds' spans and
     ``spans`` all spans, as (start, kind, end) in code points.  Null and empty
-    texts have none; repeated rows are reported each.
+    texts have none; repeated rows are reported each, and an empty table gives
+    none.  Time grows with a text's length, however long.  Columns besides the
+    key and the text are ignored.
     """
     span = "struct<start: bigint, kind: bigint, end: bigint>"
     found = map_texts(keyed_text(docs, id_col, text_col), _find,

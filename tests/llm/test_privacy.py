@@ -42,5 +42,29 @@ def test_contexts_of_seeds_reveal_other_forms(spark):
     assert not rows[len(texts) - 1].spans
 
 
+def test_discovered_identifiers_reveal_new_contexts(spark):
+    local = [f"020 7946 1{i:03d}" for i in range(12)]
+    texts = [f"please ring me on +44 20 7946 0{i:03d} tonight" for i in range(120)]
+    texts += [f"please ring me on {n} tonight" for n in local] + [f"our front desk {n} answers" for n in local]
+    texts += ["our front desk 020 7946 5555 answers", "of our shelves 020 7946 5555 remain"]
+    rows = {r.doc_id: r for r in find_personal_data(text_table(spark, texts)).collect()}
+    found = [[texts[i][s.start:s.end] for s in rows[i].spans] for i in range(len(texts))]
+    assert found[120:-2] == [[n] for n in local * 2]
+    assert found[-2:] == [["020 7946 5555"], []]
+
+
+def test_masked_addresses_are_found_by_context(spark):
+    texts = [f"the server answers at 10.0.0.{i} only" for i in range(30)]
+    texts += ["the server answers at 10[.]0[.]7[.]1 only", "the server answers at fe80::1:2:3 only", "it took 1:02:03:04 or so"]
+    rows = {r.doc_id: r for r in find_personal_data(text_table(spark, texts)).collect()}
+    assert [[texts[i][s.start:s.end] for s in rows[i].spans] for i in (30, 31, 32)] == [["10[.]0[.]7[.]1"], ["fe80::1:2:3"], []]
+
+
+def test_long_text_with_many_identifiers(spark):
+    text = "write to a@b.cc or 020 7946 0999 now, " * 50_000
+    row = find_personal_data(text_table(spark, [text, "x" * 300_000])).filter("doc_id = 0").first()
+    assert len(row.base) == 50_000
+
+
 def test_empty_table(spark):
     assert find_personal_data(text_table(spark, [])).count() == 0
