@@ -26,10 +26,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents whose text is clearly in one of the languages that the labels name.
 
     The score compares only those languages with each other; a text in
-    another one is told by how badly even the best of them fits.
+    another one is told by how badly even the best of them fits.  Every
+    labelled text counts, both for the languages and for their usual fit.
     """
-    model = train(docs)
-    found, usual = identify_language(docs, model, whole=True), usual_fit(docs, model)
+    found = stored(identify_language(docs, train(docs, sample_texts=None), whole=True), "language-fit")
+    usual = usual_fit(found)
     known = found.filter((found["lang_pred"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
     judged = known.join(F.broadcast(usual), known["lang_pred"] == usual["lang"])
     return judged.filter(judged["fit"] >= MAX_MISFIT * judged["usual"]).select("row.*")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sanatorio.llm.lattice import known_words, learn
 from sanatorio.llm.tables import id_type, keyed_text, map_texts, read, row_type, stored
 from sanatorio.llm.words import Words, byte_class, column_bytes
+from sanatorio.operators.keys import dense_positions
 
 SAMPLE_TEXTS = 3000
 UNDETERMINED = "und"
@@ -32,32 +33,27 @@ def _count(batch: pa.RecordBatch) -> dict | None:
     return {"model": pair // len(names), "word": pa.array(names, pa.binary()).take(pa.array(pair % len(names))), "n": n}
 
 
-def _sample(docs: DataFrame, lang_col: str, text_col: str, sample_texts: int) -> tuple[dict[str, int], DataFrame]:
-    """The number of texts of each language, and those to learn from as ``lang`` and ``text`` in lower case."""
-    named = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.lower(F.col(f"`{text_col}`")).alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
-    if not sizes:
-        return sizes, named
-    share = F.create_map(*[F.lit(x) for k in sorted(sizes) for x in (k, sample_texts / sizes[k])])
-    return sizes, named.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-
-
-def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS,
-          tokenizer_dir: str | None = None) -> tuple[list[str], np.ndarray]:
+def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
+          sample_texts: int | None = SAMPLE_TEXTS, tokenizer_dir: str | None = None) -> tuple[list[str], np.ndarray]:
     """Learn piece probabilities for each language named in ``docs``.
 
     About ``sample_texts`` whole texts of each language are used, or all if
-    there are fewer; a hash of the text picks them.
+    there are fewer; a hash of the text picks them.  None uses every text.
     """
-    sizes, sample = _sample(docs, lang_col, text_col, sample_texts)
+    named = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.lower(F.col(f"`{text_col}`")).alias("text")).dropna()
+    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((0, 0))
+    if sample_texts is not None:
+        share = F.create_map(*[F.lit(x) for k in languages for x in (k, sample_texts / sizes[k])])
+        named = named.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+        sizes = {k: min(n, sample_texts) for k, n in sizes.items()}
     number = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
-    counted = map_texts(sample.select(number[F.col("lang")].cast("bigint").alias("doc_id"), "text"), _count,
+    counted = map_texts(named.select(number[F.col("lang")].cast("bigint").alias("doc_id"), "text"), _count,
                         "model bigint, word binary, n bigint")
     words = stored(counted.groupBy("model", "word").agg(F.sum("n").alias("n")), "language-words")
-    return languages, learn(words, [min(sizes[k], sample_texts) for k in languages], tokenizer_dir)
+    return languages, learn(words, [sizes[k] for k in languages], tokenizer_dir)
 
 
 def _predict(tokenizer_dir: str | None, shared, batch: pa.RecordBatch) -> dict:
@@ -99,12 +95,19 @@ def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], toke
                      f"doc_id {id_type(docs, id_col)}, lang_pred string, score double, fit double" + row_type(docs, whole))
 
 
-def usual_fit(docs: DataFrame, model: tuple[list[str], np.ndarray], lang_col: str = "lang", text_col: str = "text",
-              sample_texts: int = SAMPLE_TEXTS, tokenizer_dir: str | None = None) -> DataFrame:
-    """The median ``fit`` of the texts that each language is learned from, as ``lang`` and ``usual``."""
-    _, sample = _sample(docs, lang_col, text_col, sample_texts)
-    found = identify_language(sample, model, tokenizer_dir, id_col="lang")
-    return found.groupBy(F.col("doc_id").alias("lang")).agg(F.median("fit").alias("usual"))
+def usual_fit(found: DataFrame, lang_col: str = "lang") -> DataFrame:
+    """The median ``fit`` of all texts with each label, as ``lang`` and ``usual``.
+
+    ``found`` comes from ``identify_language`` with whole rows.  The values
+    are numbered in one order over all tasks, so that none has to hold those
+    of a whole language.
+    """
+    fits = found.select(F.col("row").getField(lang_col).alias("lang"), "fit").dropna()
+    placed = dense_positions(fits, ["lang", "fit"], "place")
+    ends = placed.groupBy("lang").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # The one or two places in the middle.
+    middle = F.abs(2 * F.col("place") - F.col("first") - F.col("last")) <= 1
+    return placed.join(F.broadcast(ends), "lang").filter(middle).groupBy("lang").agg(F.avg("fit").alias("usual"))
 
 
 def held_out(fold: int, of: int, id_col: str = "doc_id") -> Column:

@@ -28,3 +28,9 @@ def test_texts_in_unlearned_languages_go_and_others_stay(spark, small_db):
     more = spark.createDataFrame([(-1 - i, t, None, "x", len(t)) for i, t in enumerate(foreign)], docs.schema)
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.union(more), small_db).collect()}
     assert kept == {r.doc_id for r in docs.filter(docs["text"].rlike(r"\p{L}")).collect()}
+
+
+def test_languages_are_learned_from_every_labelled_text(spark, small_db):
+    # A made-up text with so many copies that a sample of its language may miss it.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'the old boat left the harbour' AS text", "'en' AS lang")
+    assert corpus_pipeline.keep_known_languages(spark, docs, small_db).count() == 12_000

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from sanatorio.llm.language import held_out, identify_language, language_report, train
+from sanatorio.llm.language import held_out, identify_language, language_report, train, usual_fit
 from sanatorio.llm.lattice import Lattice, pieces, word_log_probabilities
 from tests.llm.samples import odd_texts, text_table
 
@@ -57,3 +57,18 @@ def test_odd_texts(spark):
     untrained = identify_language(docs, train(docs.limit(0))).collect()
     assert {r.lang_pred for r in untrained} == {"und"}
     assert docs.filter(held_out(0, 1)).count() == 4
+
+
+def test_usual_fit_is_the_median_of_all_labelled_texts(spark):
+    fits = {"de": [-1.5, -1.25, -4.0], "en": [-2.0, -1.0, -1.0, -3.0, -1.5, None], "fr": [None], None: [-9.0]}
+    found = spark.createDataFrame([((k,), x) for k, v in fits.items() for x in v], "row struct<lang: string>, fit double")
+    assert {r.lang: r.usual for r in usual_fit(found.repartition(3)).collect()} == {"de": -1.5, "en": -1.5}
+
+
+def test_training_without_a_sample_counts_every_text(spark):
+    # Copies of one text are in a sample together or not at all; this one is not.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'the old boat left the harbour' AS text", "'en' AS lang")
+    vocabulary = pieces(None)
+    words = [b"harbour", b"boat"]
+    unlearned, learned = (word_log_probabilities(vocabulary, train(docs, sample_texts=n)[1], words) for n in (3000, None))
+    assert (learned > unlearned + 3).all()
